@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._to_path = self._hadoop.Path
+        self._to_path = self._hadoop_class("Path")
         self._fs = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -62,11 +62,11 @@ class Folder:
             stream.close()
         if not self._fs.rename(hidden, target):
             # HDFS renames onto an existing file only when asked to.
-            rename = self._hadoop.Options.Rename
+            rename = self._hadoop_class("Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(rename, 1)
             options[0] = rename.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-            context.rename(hidden, target, options)
+            context = self._hadoop_class("FileContext").getFileContext
+            context(self._fs.getUri(), self._fs.getConf()).rename(hidden, target, options)
 
     def temporary_child(self, label: str) -> str:
         """Make a new subfolder that lasts until the application ends."""
@@ -75,5 +75,8 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return self / name
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._to_path(self / name)
+
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
