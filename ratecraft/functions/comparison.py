@@ -8,8 +8,9 @@ TIE_WIDTH = 10.0**-TIE_DECIMALS
 
 
 def comparable(score: Column) -> Column:
-    """The score as it counts in a ranking: scores equal to nine decimals tie."""
-    return F.round(score, TIE_DECIMALS)
+    """The score in whole billionths, so that scores equal to nine decimals tie in a ranking."""
+    # Spark's own rounding goes through a decimal string and is many times slower.
+    return F.floor(score * 10.0**TIE_DECIMALS + 0.5)
 
 
 def is_close(

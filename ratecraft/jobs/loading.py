@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.validity import USABLE, rating_status
 from ratecraft.operators.checks import line_counts
 from ratecraft.operators.joins import lookup, stack
-from ratecraft.operators.screening import RATING_COLUMNS, parse_rating_lines
+from ratecraft.operators.screening import RATING_COLUMNS, parse_rating_lines, text_of_invalid_only
 from ratecraft.operators.validation import DEFAULT_SEED, assign_sides
 from ratecraft.sources.files import Folder
 from ratecraft.sources.stores import Versions, publish, read_folders
@@ -28,7 +28,8 @@ def load_rating_folders(
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the invalid rating lines and their reasons."""
-    return publish(_rejected(parse_rating_lines(lines)), path)
+    rejected = parse_rating_lines(lines).where(F.col("reason").isNotNull())
+    return publish(rejected.select(REJECTED_COLUMNS), path)
 
 
 def quarantine_ratings(datasets: dict[str, DataFrame], path: str) -> DataFrame:
@@ -62,9 +63,10 @@ class FileLoader:
     leaves no trace, and the next run picks up its files.
     """
 
+    RATINGS, REJECTED = "lines/valid=true", "lines/valid=false"
     SCHEMAS = {
-        "ratings": f"file_id bigint, {RATING_SCHEMA}",
-        "rejected": "line_id bigint, file_id bigint, reason string, line string",
+        RATINGS: f"file_id bigint, {RATING_SCHEMA}",
+        REJECTED: "line_id bigint, file_id bigint, reason string, line string",
         "decisions": (
             "file_id bigint, file_name string, observed bigint, expected bigint, loaded boolean"
         ),
@@ -96,17 +98,19 @@ class FileLoader:
             decisions.write.parquet(f"{run}/decisions")
             complete = self._read("decisions", [run]).where("loaded")
             parsed = parse_rating_lines(lookup(lines, complete, "file_id", "left_semi"))
-            valid = parsed.where(F.col("reason").isNull())
-            valid.select("file_id", *RATING_COLUMNS).write.parquet(f"{run}/ratings")
-            _rejected(parsed).write.parquet(f"{run}/rejected")
+            outcomes = text_of_invalid_only(parsed.select(*REJECTED_COLUMNS, *RATING_COLUMNS))
+            outcomes = outcomes.withColumn("valid", F.col("reason").isNull())
+            outcomes.write.partitionBy("valid").parquet(f"{run}/lines")
+            for table in (self.RATINGS, self.REJECTED):
+                Folder(self._spark, f"{run}/{table}").create()
 
     def ratings(self) -> DataFrame:
         """The loaded ratings, each with its ``file_id``."""
-        return self._read("ratings")
+        return self._read(self.RATINGS)
 
     def rejected_lines(self) -> DataFrame:
         """The invalid lines of the loaded files."""
-        return self._read("rejected")
+        return self._read(self.REJECTED)
 
     def loaded_files(self) -> DataFrame:
         """The ``file_id`` and ``file_name`` of each loaded file."""
@@ -136,7 +140,3 @@ class FileLoader:
     def _read(self, table: str, runs: list[str] | None = None) -> DataFrame:
         runs = runs or [self._folder / name for name in self._folder.names("run-")]
         return read_folders(self._spark, [f"{run}/{table}" for run in runs], self.SCHEMAS[table])
-
-
-def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(REJECTED_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.session import shuffle_partitions
+from ratecraft.sources.scratch import materialize
 
 TILE_ROWS = 1024
 NUMBERS_PER_PIECE = 4096
@@ -31,24 +32,17 @@ def lookup(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The matches on ``key`` that satisfy ``condition``, when both sides repeat the key.
+    """An inner join on a ``key`` that both sides repeat.
 
     Such a join's work grows faster than its input, which splitting by input size cannot see. So
     each large key is cut into a grid of tiles, about ``tile_rows`` rows a side, that are joined
     in separate tasks. Each side's rows must be distinct and cheap to read again.
     """
-
-    def tiles(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    grids = (
-        tiles(left, "_rows")
-        .join(tiles(right, "_columns"), key, "full")
-        .fillna(0)
-        .where(F.greatest("_rows", "_columns") > 1)
-    )
+    sides = {"_rows": left.select(key), "_columns": right.select(key)}
+    tiles = (F.ceil(F.count_if(F.col("side") == name) / tile_rows).alias(name) for name in sides)
+    grids = materialize(stack("side", sides).groupBy(key).agg(*tiles).where(F.greatest(*sides) > 1))
     tile = [key, "_row", "_column"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -61,7 +55,7 @@ def tiled_join(
         return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
 
     joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
-    return joined.where(condition).drop("_row", "_column")
+    return joined.drop("_row", "_column")
 
 
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

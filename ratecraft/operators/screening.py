@@ -13,7 +13,11 @@ from ratecraft.functions.validity import (
 )
 
 PAIR = ["user_id", "item_id"]
-RATING_COLUMNS = [*PAIR, "rating"]
+RATING_TYPES = {"user_id": "bigint", "item_id": "bigint", "rating": "double"}
+RATING_COLUMNS = list(RATING_TYPES)
+
+# The usual shape of a valid rating line. Only other lines need their fields checked one by one.
+TIDY_RATING_LINE = r"\A[0-9]{1,18}\t[0-9]{1,18}\t(?:[1-4](?:\.[0-9]+)?|5(?:\.0)?)(?:\t|\z)"
 
 
 def usable(ratings: DataFrame, strict: bool = False) -> DataFrame:
@@ -42,27 +46,26 @@ def rating_changes(feed: DataFrame) -> DataFrame:
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``item_id``, ``rating`` and ``reason`` to tab-separated ``line`` values.
 
-    ``reason`` is null for a valid line, and otherwise names its first fault. Fields after the
-    third are not looked at.
+    A valid line has a null ``reason``. Any other has its first fault there, and no values.
+    Fields after the third are not looked at.
     """
     fields = F.split("line", "\t", 4)
-    typed = lines.withColumns(
-        {
-            "user_id": integer_field(F.get(fields, 0)),
-            "item_id": integer_field(F.get(fields, 1)),
-            "rating": decimal_field(F.get(fields, 2)),
-        }
-    )
+    user, item, rating = (F.get(fields, index) for index in range(3))
     reason = (
-        F.when(is_usable(), None)
+        F.when(F.col("line").rlike(TIDY_RATING_LINE), None)
         .when(is_blank(F.col("line")), "blank")
-        .when(F.size(fields) < 3, "short")
-        .when(F.col("user_id").isNull(), "user")
-        .when(F.col("item_id").isNull(), "item")
-        .when(F.col("rating").isNull(), "rating")
-        .otherwise("range")
+        .when(rating.isNull(), "short")
+        .when(integer_field(user).isNull(), "user")
+        .when(integer_field(item).isNull(), "item")
+        .when(decimal_field(rating).isNull(), "rating")
+        .when(~on_scale(decimal_field(rating)), "range")
     )
-    return typed.withColumn("reason", reason)
+    valid_fields = F.when(F.col("reason").isNull(), fields)
+    values = {
+        name: F.get(valid_fields, index).cast(data_type)
+        for index, (name, data_type) in enumerate(RATING_TYPES.items())
+    }
+    return lines.withColumn("reason", reason).withColumns(values)
 
 
 def parse_personal_lines(lines: DataFrame) -> DataFrame:
@@ -88,3 +91,8 @@ def parse_personal_lines(lines: DataFrame) -> DataFrame:
         .when(~on_scale(F.col("rating")), "range")
     )
     return typed.withColumn("reason", reason)
+
+
+def text_of_invalid_only(parsed: DataFrame) -> DataFrame:
+    """Blank the raw ``line`` of valid rows, which is large and no longer needed, before a write."""
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))

@@ -28,7 +28,7 @@ class Folder:
         self._fs.mkdirs(self._entry(""))
         return self
 
-    def names(self, prefix: str = "") -> list[str]:
+    def names(self, prefix: str | tuple[str, ...]) -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if "" not in self:
             return []

@@ -120,30 +120,42 @@ class KeyedTable:
         ``matching`` holds values of some key columns; other rows are dropped before the shuffle.
         """
         paths = self._current_folders(before)
-        rows = read_folders(self._spark, paths, self._stored_schema)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(paths) > 1:
-            values = (name for name in self._schema.names if name not in self.keys)
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(c, "_batch").alias(c) for c in values))
+        if matching is None and len(paths) > 1:
+            # The oldest folder is usually by far the largest, and this way it need not be shuffled.
+            oldest, newer = self._read(paths[:1]), self._read(paths[1:])
+            rows = oldest.join(newer, self.keys, "left_anti").unionByName(self._newest(newer))
+        else:
+            rows = self._read(paths)
+            if matching is not None:
+                rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            if len(paths) > 1:
+                rows = self._newest(rows)
         return rows.select(*self._schema.names)
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return read_folders(self._spark, paths, self._stored_schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = (name for name in rows.columns if name not in self.keys)
+        return rows.groupBy(self.keys).agg(*(F.max_by(c, "_batch").alias(c) for c in values))
+
     def _commit(self, name: str, batch: int, rows: DataFrame) -> None:
         with self._folder.staging(name) as staging:
             rows.withColumn("_batch", F.lit(batch)).to(self._stored_schema).write.parquet(staging)
 
     def _current_folders(self, before: int | None) -> list[str]:
-        def written(prefix: str) -> list[str]:
-            return [n for n in self._folder.names(prefix) if before is None or _number(n) < before]
-
-        full = written("full-")[-1:]
-        changes = [n for n in written("changes-") if not full or _number(n) > _number(full[0])]
+        names = self._folder.names(("changes-", "full-"))
+        names = [name for name in names if before is None or _number(name) < before]
+        full = [name for name in names if name.startswith("full-")][-1:]
+        changes = [name for name in names if not full or _number(name) > _number(full[0])]
         return [self._folder / name for name in full + changes]
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows of some Parquet folders, which may be none."""
-    return spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).parquet(*paths)
+    # With the limit, the optimizer knows that there are no rows and drops the work on them.
+    return rows if paths else rows.limit(0)
 
 
 def _number(name: str) -> int:

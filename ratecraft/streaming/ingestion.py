@@ -1,16 +1,20 @@
 """Streams that keep ratings and their means current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.history import VERSION_SCHEMA, latest_changes
-from ratecraft.operators.screening import PAIR, parse_rating_lines, rating_changes
+from ratecraft.operators.screening import (
+    PAIR,
+    parse_rating_lines,
+    rating_changes,
+    text_of_invalid_only,
+)
 from ratecraft.sources.stores import AppendTable, KeyedTable
 from ratecraft.sources.tables import RATING_SCHEMA
-from ratecraft.streaming.base import StreamJob, add_to_stored
+from ratecraft.streaming.base import TALLY_SCHEMA, StreamJob, add_to_stored, as_tallies
 
 REJECTED_SCHEMA = "file string, reason string, line string"
-SUMS = ["ratings", "rating_sum"]
 
 
 class RatingFileStream(StreamJob):
@@ -25,24 +29,15 @@ class RatingFileStream(StreamJob):
         super().__init__(spark, folder, parsed)
         self.ratings = AppendTable(spark, f"{folder}/ratings", RATING_SCHEMA)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", REJECTED_SCHEMA)
-        self._means = KeyedTable(
-            spark,
-            f"{folder}/user_means",
-            "user_id bigint, ratings bigint, rating_sum double, mean_rating double",
-            ["user_id"],
-        )
+        self._means = _mean_table(spark, f"{folder}/user_means", "user_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_rating_lines(stream).withColumns(
-            {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("file", "line")}
-        )
+        return text_of_invalid_only(parse_rating_lines(stream))
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         self.quarantine.write(batch, rows.where(F.col("reason").isNotNull()))
         valid = self.ratings.write(batch, rows.where(F.col("reason").isNull()))
-        added = valid.withColumns({"ratings": F.lit(1), "rating_sum": F.col("rating")})
-        totals = add_to_stored(self._means, batch, added, SUMS, valid.select("user_id"))
-        self._means.write(batch, totals.withColumn("mean_rating", _mean()))
+        _update_means(self._means, batch, as_tallies(valid), valid)
 
     def result(self) -> DataFrame:
         return self._means.read().drop("rating_sum")
@@ -76,31 +71,23 @@ class ItemMeanStream(CurrentRatingStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        # The sum is a decimal, so that endless adding and subtracting leaves no rounding behind.
-        self._means = KeyedTable(
-            spark,
-            f"{folder}/item_means",
-            "item_id bigint, ratings bigint, rating_sum decimal(28, 12), mean_rating double",
-            ["item_id"],
-        )
+        self._means = _mean_table(spark, f"{folder}/item_means", "item_id")
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        def counted(versions: DataFrame, sign: int) -> DataFrame:
-            return versions.where(F.col("rating").isNotNull()).select(
-                "item_id",
-                F.lit(sign).alias("ratings"),
-                (sign * F.col("rating")).cast("decimal(13, 12)").alias("rating_sum"),
-            )
-
         replaced = self.landing.read(before=batch, matching=rows.select(PAIR))
-        moves = counted(rows, 1).unionByName(counted(replaced, -1))
-        totals = add_to_stored(self._means, batch, moves, SUMS, rows.select("item_id"))
-        self._means.write(batch, totals.withColumn("mean_rating", _mean()))
+        moves = as_tallies(rows).unionByName(as_tallies(replaced, sign=-1))
+        _update_means(self._means, batch, moves.where(F.col("rating").isNotNull()), rows)
 
     def result(self) -> DataFrame:
         rated = self._means.read().where(F.col("ratings") > 0)
         return rated.select("item_id", F.col("ratings").alias("raters"), "mean_rating")
 
 
-def _mean() -> Column:
-    return F.try_divide(F.col("rating_sum").cast("double"), "ratings")
+def _mean_table(spark: SparkSession, path: str, key: str) -> KeyedTable:
+    return KeyedTable(spark, path, f"{key} bigint, {TALLY_SCHEMA}, mean_rating double", [key])
+
+
+def _update_means(table: KeyedTable, batch: int, tallies: DataFrame, touched: DataFrame) -> None:
+    totals = add_to_stored(table, batch, tallies, touched.select(table.keys))
+    mean = F.try_divide(F.col("rating_sum").cast("double"), "ratings")
+    table.write(batch, totals.withColumn("mean_rating", mean))

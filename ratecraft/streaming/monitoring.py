@@ -111,7 +111,7 @@ class DailyErrorStream(RateEventJob):
         )
         added = self._model.features(dated).groupBy("day").agg(sums)
         totals = add_to_stored(
-            self._errors, batch, added, ["scored_events", "error_sum"], dated.select("day")
+            self._errors, batch, added, dated.select("day"), ["scored_events", "error_sum"]
         )
         mae = F.col("error_sum") / F.col("scored_events")
         self._errors.write(batch, totals.withColumn("mae", mae))

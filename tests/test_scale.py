@@ -70,8 +70,8 @@ def test_a_tiled_join_spreads_one_key_and_loses_no_match(spark, configure):
     left = [(0, n) for n in range(90)] + [(1, 1), *((2, n) for n in range(30)), (4, 0)]
     right = [(0, n) for n in range(120)] + [(1, 2), (3, 3), *((4, n) for n in range(30))]
     a, b = frame(spark, left, "key long, a long"), frame(spark, right, "key long, b long")
-    joined = tiled_join(a, b, "key", F.col("a") < F.col("b"), tile_rows=8)
-    assert rows_of(joined.select("key", "a", "b")) == rows_of(a.join(b, "key").where("a < b"))
+    joined = tiled_join(a, b, "key", tile_rows=8)
+    assert rows_of(joined.select("key", "a", "b")) == rows_of(a.join(b, "key"))
     assert largest_share(joined) < 0.15
 
 
