@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from ratecraft.functions.validity import USABLE, rating_status
 from ratecraft.operators.checks import line_counts
 from ratecraft.operators.joins import lookup, stack
-from ratecraft.operators.screening import RATING_COLUMNS, parse_rating_lines, text_of_invalid_only
+from ratecraft.operators.screening import (
+    RATING_COLUMNS,
+    parse_rating_lines,
+    text_of_invalid_only,
+    usable,
+)
 from ratecraft.operators.validation import DEFAULT_SEED, assign_sides
 from ratecraft.sources.files import Folder
-from ratecraft.sources.stores import Versions, publish, read_folders
+from ratecraft.sources.stores import AppendTable, Versions, publish, read_folders
 from ratecraft.sources.tables import RATING_SCHEMA
 from ratecraft.sources.text import LineChecks, read_rating_folders
 
@@ -39,6 +44,20 @@ def quarantine_ratings(datasets: dict[str, DataFrame], path: str) -> DataFrame:
     return rows.groupBy("dataset", "status").agg(F.count("*").alias("row_count"))
 
 
+def extend_training_set(
+    history: DataFrame, lists: DataFrame, path: str, delivery: str = "newcomers"
+) -> DataFrame:
+    """Append the rated rows of newcomers' lists to the training set at ``path``, and return it.
+
+    The first run stores ``history`` there. Each named ``delivery`` of lists is appended once,
+    however often the job is run.
+    """
+    table = AppendTable(history.sparkSession, path, RATING_SCHEMA)
+    table.write("history", history)
+    table.write(delivery, usable(lists))
+    return table.read()
+
+
 def export_split(
     ratings: DataFrame, path: str, test_fraction: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:

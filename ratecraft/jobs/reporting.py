@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.errors import DataQualityError
+from ratecraft.functions.methods import ALL_METHODS
 from ratecraft.functions.scale import DEFAULT_SMOOTHING
 from ratecraft.operators.baseline import BaselineModel
 from ratecraft.operators.evaluation import method_errors
@@ -70,7 +71,7 @@ def report_errors(
     errors = method_errors(model, test, smoothing=smoothing)
     if report_path:
         errors = materialize(errors)
-        reports.write_report(reports.evaluation_document(errors, timings), report_path)
+        reports.write_report(reports.evaluation_document(errors, ALL_METHODS, timings), report_path)
     return errors
 
 

@@ -61,7 +61,8 @@ def tiled_join(
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, given in column ``name``.
 
-    A long range is cut into pieces that different tasks expand.
+    A long range is cut into pieces that different tasks expand. The rows' values decide which
+    task, so they must come out the same when Spark recomputes a lost partition.
     """
     length = last - first + 1
     piece_length = F.greatest(F.lit(NUMBERS_PER_PIECE), F.ceil(F.sqrt(length)))

@@ -37,7 +37,8 @@ def preceding_totals(
 
     A window over the group would put all of it into one task. Instead the sorted rows are cut
     into slices of similar size; a row adds the totals of its group's earlier slices to a window
-    over its own slice. ``order`` must have no ties within a group.
+    over its own slice. ``order`` must have no ties within a group, and its values must come out
+    the same when Spark recomputes a lost partition, which sums of doubles need not.
     """
     # Slice bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(

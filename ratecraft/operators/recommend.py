@@ -46,7 +46,7 @@ class BaselineRecommender:
         }
         untrained = {UNTRAINED: F.lit(None).cast("double")}
         places = F.when(deviation.isNull(), placed(untrained)).otherwise(placed(trained))
-        items = catalogue.select("item_id").join(model.items, "item_id", "left")
+        items = catalogue.select("item_id").join(model.materialized().items, "item_id", "left")
         self._shelves = shelves.arrange(items.select("item_id", F.inline(places)))
         self._global_mean = model.global_mean()
 

@@ -32,7 +32,7 @@ def usable(ratings: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def rate_events(feed: DataFrame) -> DataFrame:
-    """The events that give a usable rating, without redeliveries. Also works on a stream."""
+    """The events that give a usable rating, without redeliveries."""
     return feed.where(is_rate_event()).drop("action").dropDuplicates(["event_id"])
 
 

@@ -79,7 +79,8 @@ def json_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = evaluation.method_errors(
         baseline(spark, data_dir), held_out(spark, data_dir), PLAIN_METHODS
     )
-    document = reports.evaluation_document(errors, read_table(spark, data_dir, "timings"))
+    timings = read_table(spark, data_dir, "timings")
+    document = reports.evaluation_document(errors, PLAIN_METHODS, timings)
     path = f"{output_folder(spark, 'predictor_report')}/report.json"
     reports.write_report(document, path)
     return reports.report_leaves(reports.read_report(spark, path, document.schema))

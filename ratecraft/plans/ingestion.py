@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ratecraft.jobs import loading
 from ratecraft.jobs.merging import CurrentRatings
 from ratecraft.operators import history as versions
-from ratecraft.operators.screening import usable
 from ratecraft.plans.inputs import PERSONAL_LINES, RATING_LINES, TRAIN, USABLE, history
 from ratecraft.sources import replay
 from ratecraft.sources.scratch import output_folder
-from ratecraft.sources.stores import AppendTable
-from ratecraft.sources.tables import RATING_SCHEMA, read_table
+from ratecraft.sources.tables import read_table
 from ratecraft.sources.text import LineChecks, read_personal_list
 
 CHANGES = f"""
@@ -77,10 +75,9 @@ GROUP BY file_id, file_name, declared_lines HAVING count(*) = declared_lines"""
 
 def add_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training set after the newcomers' rated movies are appended to it."""
-    training_set = AppendTable(spark, output_folder(spark, "training_set"), RATING_SCHEMA)
-    training_set.write("history", history(spark, data_dir))
-    training_set.write("newcomers", usable(read_table(spark, data_dir, "personal_lists")))
-    return training_set.read()
+    lists = read_table(spark, data_dir, "personal_lists")
+    path = output_folder(spark, "training_set")
+    return loading.extend_training_set(history(spark, data_dir), lists, path)
 
 
 ADD_USER_RATINGS_SQL = f"""

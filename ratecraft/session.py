@@ -26,6 +26,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+PARTITION_SETTINGS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.shuffle.partitions",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -35,5 +40,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is set up to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to spread work over: as configured, or else one per core."""
+    configured = (spark.conf.get(setting, None) for setting in PARTITION_SETTINGS)
+    return int(next(filter(None, configured), spark.sparkContext.defaultParallelism))

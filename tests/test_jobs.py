@@ -65,6 +65,17 @@ def test_merge_ignores_order_replays_and_stops(spark, awkward_dir, tmp_path, sto
     assert_same_rows(current.read(), run_sql(MERGE_RATING_FEED_SQL, awkward_dir))
 
 
+def test_newcomers_are_appended_once(spark, tmp_path, stop_before_commit):
+    ratings = frame(spark, TINY_TRAIN)
+    lists = frame(spark, [TINY_TRAIN[0], (7, 10, 2.0), (7, 10, 2.0), (7, 20, None)])
+    stop_before_commit("batch=newcomers")
+    with pytest.raises(SimulatedStop):
+        loading.extend_training_set(ratings, lists, str(tmp_path))
+    for _ in range(2):
+        stored = loading.extend_training_set(ratings, lists, str(tmp_path))
+        assert_same_rows(stored, [*TINY_TRAIN, TINY_TRAIN[0], (7, 10, 2.0), (7, 10, 2.0)])
+
+
 def test_quarantines_hold_each_bad_row_once_after_a_rerun(spark, tmp_path):
     # The broken line is made up for the test.
     lines = frame(spark, [(1, 1, "a", "1\t2\t3"), (2, 1, "a", "1\t2")], SCHEMAS["rating_lines"])

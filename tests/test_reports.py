@@ -70,6 +70,7 @@ def test_error_report_sets_bad_lines_and_cold_users_aside(spark, command, files,
             "MaePerUserMethod": approx(1.1),
             "MaePerItemMethod": approx(1.34),
             "MaeBaselineMethod": approx(0.903333),
+            "MaeSmoothedMethod": approx(0.900770),
         }
     }
     ((file, reason, line),) = read_published(spark, f"{rejects}/train_lines").collect()
