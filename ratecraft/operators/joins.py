@@ -54,8 +54,9 @@ def tiled_join(
         )
         return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
 
-    joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
-    return joined.drop("_row", "_column")
+    # Spark does not see how much the sides have grown, and must not broadcast one.
+    tiled_left = spread(left, "_row", "_column").hint("merge")
+    return tiled_left.join(spread(right, "_column", "_row"), tile).drop("_row", "_column")
 
 
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

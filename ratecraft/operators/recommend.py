@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from ratecraft.functions.comparison import TIE_WIDTH
 from ratecraft.functions.methods import prediction
 from ratecraft.functions.scale import MAX_RATING, MIN_RATING, denormalize
-from ratecraft.operators import shelves
 from ratecraft.operators.baseline import BaselineModel, user_statistics
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import DEFAULT_K, top_k
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS, usable
+from ratecraft.operators.shelves import Shelves
+from ratecraft.sources.scratch import materialize
 
 LIKED_FROM = 4.0
 
-GRADED, ONLY_HIGHEST, ONLY_LOWEST, UNTRAINED = range(4)
+SHELVES = 4
+GRADED, ONLY_HIGHEST, ONLY_LOWEST, UNTRAINED = range(SHELVES)
 
 
 class BaselineRecommender:
@@ -47,7 +49,7 @@ class BaselineRecommender:
         untrained = {UNTRAINED: F.lit(None).cast("double")}
         places = F.when(deviation.isNull(), placed(untrained)).otherwise(placed(trained))
         items = catalogue.select("item_id").join(model.materialized().items, "item_id", "left")
-        self._shelves = shelves.arrange(items.select("item_id", F.inline(places)))
+        self._shelves = Shelves(items.select("item_id", F.inline(places)), SHELVES)
         self._global_mean = model.global_mean()
 
     def recommend(
@@ -59,8 +61,8 @@ class BaselineRecommender:
     ) -> DataFrame:
         """The ``k`` best items for each of ``users``, except the pairs in ``rated``.
 
-        ``users`` holds ``user_mean``, and ``user_ratings``, the user's rows in ``rated``.
-        ``unfitted_ratings`` is how many of those the model was not fitted on.
+        ``users`` is a stored table with ``user_mean``, and ``user_ratings``, the user's rows in
+        ``rated``. ``unfitted_ratings`` is how many of those the model was not fitted on.
         """
         mean = F.col("user_mean")
         room = F.least(MAX_RATING - mean, mean - MIN_RATING)
@@ -79,12 +81,13 @@ class BaselineRecommender:
 
         of_trained = readers(own_shelf, F.col("user_ratings"))
         spans = (
-            shelves.front_spans(of_trained)
-            .unionByName(shelves.front_spans(readers(F.lit(UNTRAINED), unfitted_ratings)))
-            .unionByName(shelves.tied_spans(of_trained, self._shelves, score, 2 * TIE_WIDTH / slope))
+            self._shelves.spans(of_trained)
+            .unionByName(self._shelves.tied_spans(of_trained, score, 2 * TIE_WIDTH / slope))
+            .unionByName(self._shelves.spans(readers(F.lit(UNTRAINED), unfitted_ratings)))
         )
-        best = shelves.best_in_spans(spans, self._shelves, score(F.col("merit")), rated, k)
-        return best.select("user_id", "rank", "item_id", F.col("score").alias("prediction"), mean)
+        scored = self._shelves.unrated(spans, rated).withColumn("prediction", score(F.col("merit")))
+        best = top_k(scored, "prediction", k, per=["user_id"])
+        return best.select("user_id", "rank", "item_id", "prediction", mean)
 
 
 def recommend_for_all(
@@ -101,10 +104,8 @@ def recommend_with_shared_fit(
     """Fit once on the ratings plus all newcomers' unscreened lists, and serve each newcomer."""
     train = add_personal_ratings(ratings, lists)
     model = BaselineModel.fit(train)
-    newcomers = lists.select("user_id").distinct()
-    users = model.users.join(newcomers, "user_id", "left_semi")
-    rated = lookup(train, newcomers, "user_id", "left_semi")
-    return BaselineRecommender(model, catalogue).recommend(users, rated, k)
+    newcomers = model.users.join(lists.select("user_id").distinct(), "user_id", "left_semi")
+    return BaselineRecommender(model, catalogue).recommend(materialize(newcomers), train, k)
 
 
 def recommend_with_own_fits(

@@ -22,6 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Without native Hadoop, every checksum file written starts a process.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             # Far from UTC, so that results which depend on the session's zone stand out.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
