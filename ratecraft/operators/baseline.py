@@ -11,7 +11,7 @@ from ratecraft.functions.scale import (
     rating_scale,
     smoothed_deviation,
 )
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import salted_lookup
 from ratecraft.operators.screening import RATING_COLUMNS
 from ratecraft.sources.scratch import materialize, materialize_and_measure
 
@@ -34,7 +34,7 @@ def normalized_ratings(ratings: DataFrame, users: DataFrame | None = None) -> Da
     """
     users = user_statistics(ratings) if users is None else users
     rating, mean = F.col("rating"), F.col("user_mean")
-    return lookup(ratings, users, "user_id").select(
+    return salted_lookup(ratings, users, "user_id").select(
         *RATING_COLUMNS,
         mean,
         rating_scale(rating, mean).alias("scale"),
@@ -94,7 +94,8 @@ class BaselineModel:
         out of the item sums and put back in; other users' ratings are not shuffled.
         """
         raters = added.select("user_id").distinct()
-        before = materialize(lookup(history, raters, "user_id", "left_semi").select(RATING_COLUMNS))
+        theirs = salted_lookup(history, raters, "user_id", "left_semi")
+        before = materialize(theirs.select(RATING_COLUMNS))
         after = before.unionByName(added.select(RATING_COLUMNS))
         unmoved = self.users.join(raters, "user_id", "left_anti")
         users, totals = _store_users(unmoved.unionByName(user_statistics(after)))
@@ -129,24 +130,27 @@ class BaselineModel:
             }
         )
 
-    def attach_items(self, rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
-        """Add ``global_mean`` and the item features, which are null for an untrained item."""
-        attached = lookup(rows, self.item_features(smoothing), "item_id", "left")
-        return attached.withColumn("global_mean", self.global_mean())
-
     def features(
-        self, rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING, keep_cold_users: bool = False
+        self,
+        rows: DataFrame,
+        smoothing: float = DEFAULT_SMOOTHING,
+        keep_cold_users: bool = False,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Add all that ``functions.methods`` needs to the rows of trained users.
 
-        With ``keep_cold_users`` the other rows stay too, with a null ``user_mean``.
+        With ``keep_cold_users`` the other rows stay too, with a null ``user_mean``. If ``rows``
+        are costly to compute, name the stored ``source`` to look for hot keys in.
         """
-        with_users = lookup(rows, self.users, "user_id", "left" if keep_cold_users else "inner")
-        return self.attach_items(with_users, smoothing)
+        source = rows if source is None else source
+        how = "left" if keep_cold_users else "inner"
+        rows = salted_lookup(rows, self.users, "user_id", how, source)
+        rows = salted_lookup(rows, self.item_features(smoothing), "item_id", "left", source)
+        return rows.withColumn("global_mean", self.global_mean())
 
     def cold_user_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose user the model has never seen."""
-        return lookup(rows, self.users, "user_id", "left_anti")
+        return salted_lookup(rows, self.users, "user_id", "left_anti")
 
     def describe(self) -> DataFrame:
         """The whole model as one table with rows of ``kind`` global, user and item."""

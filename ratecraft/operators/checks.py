@@ -9,7 +9,7 @@ from ratecraft.functions.methods import prediction
 from ratecraft.functions.scale import MAX_RATING, MIN_RATING
 from ratecraft.functions.validity import has_ids, is_finite, on_scale
 from ratecraft.operators.baseline import BaselineModel, normalized_ratings
-from ratecraft.operators.joins import lookup, stack
+from ratecraft.operators.joins import lookup, salted_lookup, stack
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS, usable
 
 MIN_PERSONAL_RATINGS = 20
@@ -35,7 +35,7 @@ def uncovered_users(train: DataFrame, test: DataFrame) -> DataFrame:
     tested = test.groupBy("user_id").agg(
         F.count("*").alias("test_rows"), F.count_distinct("item_id").alias("test_items")
     )
-    return lookup(tested, train.select("user_id").distinct(), "user_id", "left_anti")
+    return tested.join(train.select("user_id").distinct(), "user_id", "left_anti")
 
 
 def cold_item_accounting(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def cold_item_accounting(train: DataFrame, test: DataFrame) -> DataFrame:
     rows = test
     for entity in ("user", "item"):
         trained = train.select(f"{entity}_id").distinct().withColumn(f"has_{entity}", F.lit(True))
-        rows = lookup(rows, trained, f"{entity}_id", "left")
+        rows = salted_lookup(rows, trained, f"{entity}_id", "left", source=test)
     has_user, has_item = F.col("has_user").isNotNull(), F.col("has_item").isNotNull()
     counts = rows.agg(
         F.count("*").alias("test_rows"),
@@ -110,7 +110,8 @@ def prediction_range(train: DataFrame, test: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.avg("deviation").alias("item_deviation"))
     )
-    features = lookup(lookup(test, model.users, "user_id"), items, "item_id", "left")
+    with_users = salted_lookup(test, model.users, "user_id")
+    features = salted_lookup(with_users, items, "item_id", "left", source=test)
     predicted = prediction("baseline")
     found = features.withColumn("global_mean", model.global_mean()).agg(
         F.count("*").alias("checked_rows"),

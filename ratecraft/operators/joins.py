@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.operators.hot_keys import HotKeys
 from ratecraft.session import shuffle_partitions
 from ratecraft.sources.scratch import materialize
 
@@ -31,6 +32,26 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that first finds the hot keys of ``rows`` and salts them.
+
+    Adaptive execution judges partitions by compressed size, and so overlooks a mass of identical
+    rows. Counting costs a scan, so ``rows`` must be stored, or derive from a stored ``source``.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    hot = HotKeys.find(rows if source is None else source, keys)
+    # Each input partition's hot rows stay together. A row number would cut them finer, but could
+    # come out differently when a lost partition is recomputed.
+    scattered = hot.scatter(rows, by=F.spark_partition_id())
+    return lookup(scattered, hot.replicate(table), hot.salted_keys, how).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

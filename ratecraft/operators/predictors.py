@@ -1,6 +1,6 @@
 """Predictions for a test set, one method at a time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from ratecraft.errors import DataQualityError
 from ratecraft.functions.methods import prediction
 from ratecraft.functions.validity import on_scale
 from ratecraft.operators.baseline import BaselineModel, user_statistics
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import salted_lookup
 from ratecraft.operators.screening import PAIR
 from ratecraft.operators.statistics import global_mean
 
@@ -35,14 +35,14 @@ def predict_item_mean(train: DataFrame, test: DataFrame) -> DataFrame:
     # Taken from the item sums, so that Spark reuses their shuffle and scans the ratings once.
     overall = items.agg(F.sum("item_sum") / F.sum("item_ratings")).scalar()
     own = F.col("item_sum") / F.col("item_ratings")
-    return lookup(test, items, "item_id", "left").select(
+    return salted_lookup(test, items, "item_id", "left").select(
         *test.columns, F.coalesce(own, overall).alias("prediction")
     )
 
 
 def predict_user_mean(model: BaselineModel, test: DataFrame, strict: bool = False) -> Scored:
     """Add the user's mean to the rows of trained users as their ``prediction``."""
-    rows = lookup(test, model.users, "user_id")
+    rows = salted_lookup(test, model.users, "user_id")
     predicted = rows.select(*test.columns, prediction("user").alias("prediction"))
     return Scored(predicted, screen_cold_users(model, test, strict))
 
@@ -82,6 +82,6 @@ def predict_unrated(model: BaselineModel, lists: DataFrame) -> DataFrame:
     """
     people = user_statistics(lists.where(on_scale(F.col("rating"))))
     unrated = lists.where(F.col("rating").isNull()).select(PAIR).distinct()
-    rows = model.attach_items(lookup(unrated, people, "user_id", "left"))
+    rows = replace(model, users=people).features(unrated, keep_cold_users=True, source=lists)
     predicted = F.when(F.col("user_mean").isNotNull(), prediction("baseline"))
     return rows.select(*PAIR, "user_mean", predicted.alias("prediction"))

@@ -11,7 +11,7 @@ from ratecraft.functions.comparison import TIE_WIDTH
 from ratecraft.functions.methods import prediction
 from ratecraft.functions.scale import MAX_RATING, MIN_RATING, denormalize
 from ratecraft.operators.baseline import BaselineModel, user_statistics
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import lookup, salted_lookup
 from ratecraft.operators.ordering import DEFAULT_K, top_k
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS, usable
 from ratecraft.operators.shelves import Shelves
@@ -136,7 +136,7 @@ def recommend_with_own_fits(
         )
         .where(F.col("user_mean").isNotNull())
     )
-    rated = lookup(add_personal_ratings(ratings, lists), newcomers, "user_id", "left_semi")
+    rated = salted_lookup(add_personal_ratings(ratings, lists), newcomers, "user_id", "left_semi")
     unrated = (
         lists.where(F.col("rating").isNull())
         .select(PAIR)

@@ -9,7 +9,7 @@ from ratecraft.functions.buckets import PAIR_HASH_VALUES, pair_hash, utc_period
 from ratecraft.functions.methods import ALL_METHODS, PLAIN_METHODS, abs_error, row_per_method
 from ratecraft.functions.scale import DEFAULT_SMOOTHING, normalize, smoothed_deviation
 from ratecraft.operators.baseline import BaselineModel, normalized_ratings
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import salted_lookup
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS
 from ratecraft.sources.scratch import materialize, materialize_and_measure
 
@@ -71,7 +71,8 @@ def leave_one_out(ratings: DataFrame) -> DataFrame:
             F.col("deviation_sum"), item_ratings, "pair_deviation_sum"
         ),
     }
-    features = model.features(lookup(ratings, pairs, PAIR)).withColumns(without_pair)
+    with_pairs = salted_lookup(ratings, pairs, PAIR)
+    features = model.features(with_pairs, source=ratings).withColumns(without_pair)
     return features.where(F.col("user_mean").isNotNull()).agg(_error_rows(PLAIN_METHODS))
 
 
@@ -107,7 +108,7 @@ def _errors_by_part(
         "user_id", "held_out", (F.col("rating_sum") / F.col("ratings")).alias("user_mean")
     )
     items = (
-        lookup(rows, user_means, "user_id")
+        salted_lookup(rows, user_means, "user_id")
         .where(in_training)
         .groupBy("item_id", "held_out")
         .agg(
@@ -117,11 +118,12 @@ def _errors_by_part(
         )
     )
 
-    test = lookup(rows.withColumnRenamed("part", "held_out"), user_means, ["user_id", "held_out"])
+    test = rows.withColumnRenamed("part", "held_out")
+    of_trained_users = salted_lookup(test, user_means, ["user_id", "held_out"])
     deviation_sum, item_ratings = F.col("deviation_sum"), F.col("item_ratings")
     smoothed = smoothed_deviation(deviation_sum, item_ratings, F.col("users"), DEFAULT_SMOOTHING)
     return (
-        lookup(test, items, ["item_id", "held_out"], "left")
+        salted_lookup(of_trained_users, items, ["item_id", "held_out"], "left", source=test)
         .join(F.broadcast(totals), "held_out")
         .withColumn("item_deviation", deviation_sum / item_ratings)
         .withColumn("smoothed_deviation", smoothed)

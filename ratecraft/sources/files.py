@@ -3,9 +3,12 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+MAX_MEASURED_FILES = 32
 
 
 class Folder:
@@ -14,7 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._to_path = self._hadoop_class("Path")
+        self._to_path = _hadoop_class(spark, "Path")
         self._fs = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -62,10 +65,10 @@ class Folder:
             stream.close()
         if not self._fs.rename(hidden, target):
             # HDFS renames onto an existing file only when asked to.
-            rename = self._hadoop_class("Options$Rename")
+            rename = _hadoop_class(self._spark, "Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(rename, 1)
             options[0] = rename.OVERWRITE
-            context = self._hadoop_class("FileContext").getFileContext
+            context = _hadoop_class(self._spark, "FileContext").getFileContext
             context(self._fs.getUri(), self._fs.getConf()).rename(hidden, target, options)
 
     def temporary_child(self, label: str) -> str:
@@ -78,5 +81,16 @@ class Folder:
     def _entry(self, name: str) -> JavaObject:
         return self._to_path(self / name)
 
-    def _hadoop_class(self, name: str) -> JavaClass:
-        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+def reads_more_than(rows: DataFrame, size: int) -> bool:
+    """Whether the files behind a frame hold more than ``size`` bytes, or are too many to ask."""
+    files = rows.inputFiles()
+    if len(files) > MAX_MEASURED_FILES:
+        return True
+    configuration = rows.sparkSession._jsc.hadoopConfiguration()
+    paths = map(_hadoop_class(rows.sparkSession, "Path"), map(unquote, files))
+    return sum(p.getFileSystem(configuration).getFileStatus(p).getLen() for p in paths) > size
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from ratecraft.operators import graph, hot_keys, shelves
 from ratecraft.session import build_session
 from ratecraft.sources.files import Folder
 from tests.awkward_tables import awkward_tables
-from tests.support import SimulatedStop, write_tables
+from tests.support import NO_BROADCAST, SimulatedStop, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +60,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch, configure: Callable) -> None:
+    """Send small data down the paths that large data takes: no broadcasts, and salted hot keys."""
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(shelves, "FRONT", 7)
+    monkeypatch.setattr(hot_keys, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 0.5)
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
     """Make the next commit whose path contains some text fail, with its files already written."""

@@ -10,6 +10,24 @@ from ratecraft.plans.index import all_queries
 from tests.support import assert_same_rows, plan_of, run_sql, write_tables
 
 QUERIES = all_queries()
+WORKERS = 6
+
+JOINING_QUERIES = [
+    "stream_recommendations",
+    "weighted_item_means",
+    "approx_similar_users",
+    "similar_items",
+    "refresh_baseline_model",
+    "recommend_for_users",
+    "recommend_each_newcomer",
+    "cross_validate_predictors",
+    "leave_one_out_error",
+    "ranking_quality",
+    "check_prediction_range",
+    "check_cold_item_accounting",
+    "predict_item_mean",
+    "predict_baseline",
+]
 
 # The queries without SQL are measured on the sample tables in their own test modules.
 CASES = [
@@ -42,7 +60,7 @@ def runs(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
         for item in request.session.items
         if "runs" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(WORKERS)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
@@ -55,3 +73,13 @@ def test_query(name, tables, folders, runs):
         expected = run_sql(QUERIES[name].sql, folders[tables])
         assert result.column_names == expected.column_names
         assert_same_rows(result, expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_results_are_the_same_on_the_paths_for_large_data(spark, awkward_dir):
+    def check(name: str) -> None:
+        query = QUERIES[name]
+        assert_same_rows(query.run(spark, awkward_dir), run_sql(query.sql, awkward_dir))
+
+    with ThreadPoolExecutor(WORKERS) as pool:
+        list(pool.map(check, JOINING_QUERIES))

@@ -37,7 +37,8 @@ def command(spark, monkeypatch):
 def test_statistics_report(command, files, tmp_path):
     report = tmp_path / "new" / "report.json"
     command("statistics", "--data", files["test"], "--json", report)
-    command("statistics", "--data", files["train"], "--json", report, "--data-lines", 10, "--strict")
+    checks = ["--data-lines", 10, "--strict"]
+    command("statistics", "--data", files["train"], "--json", report, *checks)
     assert json.loads(report.read_text()) == {
         "Q3.1.1": {"GlobalAverageRating": 3.2},
         "Q3.1.2": {

@@ -7,11 +7,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators.baseline import normalized_ratings
+from ratecraft.operators.baseline import normalized_ratings, user_statistics
 from ratecraft.operators.graph import RatingGraph
-from ratecraft.operators.joins import expand_range, lookup, tiled_join
+from ratecraft.operators.joins import expand_range, lookup, salted_lookup, tiled_join
 from ratecraft.operators.ordering import preceding_totals, top_k
 from ratecraft.plans import prediction, statistics
+from ratecraft.sources.files import reads_more_than
 from tests.brute_force import grouped
 from tests.support import NO_BROADCAST, NO_COALESCING, assert_same_rows, frame, plan_of, rows_of
 
@@ -49,15 +50,36 @@ def test_the_join_with_user_means_splits_a_hot_user(configure, skewed):
     assert largest_share(normalized) < 0.1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_mass_of_identical_rows_is_spread_without_adaptive_execution(spark, configure):
+    configure({**MANY_PARTITIONS, "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    copies = spark.range(0, 60_000, numPartitions=64).select(
+        key.alias("user_id"), key.alias("item_id"), F.lit(3.0).alias("rating")
+    )
+    assert largest_share(lookup(copies, user_statistics(copies), "user_id")) > 1 / 3
+    assert largest_share(normalized_ratings(copies)) < 0.1
+
+
+def test_input_size_is_measured_on_paths_that_need_escaping(spark, tmp_path):
+    path = str(tmp_path / "100% a+b")
+    spark.range(1000).write.parquet(path)
+    assert reads_more_than(spark.read.parquet(path), 1000)
+    assert not reads_more_than(spark.read.parquet(path), 100_000)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("join", [lookup, salted_lookup])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_matches_what_a_plain_join_does(spark, how):
+def test_lookups_match_what_a_plain_join_does(spark, join, how):
     keys = [None, -(2**63), -1, 0, 2**63 - 1]
     rows = frame(spark, [(key, 1, 2.0) for key in [*keys, 5, 0]])
     table = frame(spark, [(key, 1, "x") for key in keys], "user_id long, item_id long, v string")
     on = ["user_id", "item_id"]
-    assert rows_of(lookup(rows, table, on, how)) == rows_of(rows.join(table, on, how))
+    assert rows_of(join(rows, table, on, how)) == rows_of(rows.join(table, on, how))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_the_graph_salts_hot_users_and_items(configure, skewed):
     configure(MANY_PARTITIONS)
     with RatingGraph(skewed) as graph:
