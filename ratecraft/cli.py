@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.errors import DataQualityError
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ratecraft").setLevel(logging.INFO)
     try:
         args.run(build_session(dict(args.conf)), args).show(SHOWN_ROWS, truncate=60)
-    except DataQualityError as error:
+    except (AnalysisException, DataQualityError) as error:
         raise SystemExit(f"ratecraft: {error}") from error
 
 

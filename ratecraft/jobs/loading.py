@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.validity import USABLE, rating_status
 from ratecraft.operators.checks import line_counts
-from ratecraft.operators.joins import lookup, stack
+from ratecraft.operators.joins import salted_lookup, stack
 from ratecraft.operators.screening import (
     RATING_COLUMNS,
     parse_rating_lines,
@@ -116,7 +116,7 @@ class FileLoader:
         with self._folder.staging(f"run-{uuid.uuid4().hex}") as run:
             decisions.write.parquet(f"{run}/decisions")
             complete = self._read("decisions", [run]).where("loaded")
-            parsed = parse_rating_lines(lookup(lines, complete, "file_id", "left_semi"))
+            parsed = parse_rating_lines(salted_lookup(lines, complete, "file_id", "left_semi"))
             outcomes = text_of_invalid_only(parsed.select(*REJECTED_COLUMNS, *RATING_COLUMNS))
             outcomes = outcomes.withColumn("valid", F.col("reason").isNull())
             outcomes.write.partitionBy("valid").parquet(f"{run}/lines")

@@ -23,11 +23,15 @@ def top_k(
     Ties go to the smaller ``tiebreak``. Spark keeps only each partition's ``k`` best of a group
     before it shuffles, so a large group never meets in one task.
     """
-    order = [comparable(F.col(score)).desc(), F.col(tiebreak)]
-    if not per:
-        rows = rows.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    order = [(-comparable(F.col(score))).alias("_shortfall"), F.col(tiebreak).alias("_tiebreak")]
+    keyed = rows.select(*order, "*")
+    keys = keyed.columns[:2]
+    if per:
+        rank = F.row_number().over(Window.partitionBy(*per).orderBy(keys))
+        return keyed.withColumn("rank", rank).where(F.col("rank") <= k).drop(*keys)
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
+    best = keyed.orderBy(keys).limit(k).agg(F.posexplode(in_order).alias("place", "row"))
+    return best.select("row.*", (F.col("place") + 1).alias("rank")).drop(*keys)
 
 
 def preceding_totals(

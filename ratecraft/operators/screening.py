@@ -74,7 +74,7 @@ def parse_personal_lines(lines: DataFrame) -> DataFrame:
     The format has no quoting, and trailing commas mean nothing. An unrated item has a null
     ``rating``. ``reason`` is null for a valid line, and otherwise names its first fault.
     """
-    fields = F.split(F.rtrim("line", F.lit(",")), ",", 4)
+    fields = F.split(F.expr("trim(TRAILING ',' FROM line)"), ",", 4)
     typed = lines.withColumns(
         {
             "item_id": integer_field(F.get(fields, 0)),

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.statistics import ENTITIES, entity_means, with_month
@@ -40,18 +40,19 @@ def monthly_audience(ratings: DataFrame, precision: int = 14) -> DataFrame:
         .groupBy("month_start")
         .agg(
             F.count("*").alias("ratings"),
-            *(F.hll_sketch_agg(f"{e}_id", precision).alias(f"{e}_sketch") for e in ENTITIES),
+            *(F.hll_sketch_agg(f"{entity}_id", precision).alias(entity) for entity in ENTITIES),
         )
+        .unpivot(["month_start", "ratings"], list(ENTITIES), "entity", "sketch")
     )
-    # This window sees one row per calendar month.
-    so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
-    to_date = {e: F.hll_union_agg(f"{e}_sketch").over(so_far) for e in ENTITIES}
-    return months.select(
-        "month_start",
-        "ratings",
-        *(F.hll_sketch_estimate(f"{e}_sketch").alias(f"{e}s") for e in ENTITIES),
-        *(F.hll_sketch_estimate(to_date[e]).alias(f"{e}s_to_date") for e in ENTITIES),
-    )
+    so_far = Window.partitionBy("entity").orderBy("month_start")
+    merged = months.withColumn("sketch_to_date", F.hll_union_agg("sketch").over(so_far))
+
+    def estimate(entity: str, span: str) -> Column:
+        own = F.when(F.col("entity") == entity, F.hll_sketch_estimate(f"sketch{span}"))
+        return F.max(own).alias(f"{entity}s{span}")
+
+    estimates = (estimate(entity, span) for span in ("", "_to_date") for entity in ENTITIES)
+    return merged.groupBy("month_start", "ratings").agg(*estimates)
 
 
 def most_rated(ratings: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:

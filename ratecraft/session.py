@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lookups leave hot keys to adaptive execution, which splits oversized join partitions.
+    # Hot keys that are not salted are left to adaptive execution, which splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a lookup table is this small, hash it rather than sort both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams accept events however late, so their state must be able to outgrow the heap.

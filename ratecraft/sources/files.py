@@ -78,6 +78,16 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return self / name
 
+    @contextmanager
+    def scoped_child(self, label: str) -> Iterator[str]:
+        """Make a new subfolder that lasts until the block ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._entry(name))
+        try:
+            yield self / name
+        finally:
+            self._fs.delete(self._entry(name), True)
+
     def _entry(self, name: str) -> JavaObject:
         return self._to_path(self / name)
 

@@ -7,6 +7,9 @@ executors, and tells the planner their true size before it decides whether to br
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -18,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -40,7 +45,8 @@ def output_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return the written copy, which lasts as long as the application."""
     spark = rows.sparkSession
-    path = f"{_intermediates(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _scoped_folder.get() or _intermediates(spark, shared_folder(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -63,6 +69,17 @@ def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
     return rows.observe(observation, *named), observation
 
 
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Let what is materialized within the block last only until the block ends."""
+    with Folder(spark, shared_folder(spark)).scoped_child("intermediates") as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
+
+
 @cache
 def _intermediates(spark: SparkSession, parent: str) -> str:
     return Folder(spark, parent).temporary_child("intermediates")

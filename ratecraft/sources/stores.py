@@ -153,9 +153,10 @@ class KeyedTable:
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows of some Parquet folders, which may be none."""
-    rows = spark.read.schema(schema).parquet(*paths)
-    # With the limit, the optimizer knows that there are no rows and drops the work on them.
-    return rows if paths else rows.limit(0)
+    if not paths:
+        # With the limit, the optimizer knows that there are no rows and drops the work on them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _number(name: str) -> int:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.buckets import utc_day
+from ratecraft.functions.buckets import SECONDS_PER_DAY, utc_day
 from ratecraft.functions.comparison import TIE_DECIMALS, is_close
 from ratecraft.functions.methods import PLAIN_METHODS, abs_error, row_per_method
 from ratecraft.operators.baseline import BaselineModel
@@ -13,8 +13,6 @@ from ratecraft.operators.statistics import DEFAULT_THRESHOLD
 from ratecraft.sources.stores import AppendTable, KeyedTable
 from ratecraft.streaming.base import EVENT_SCHEMA, RateEventJob, add_to_stored
 
-DAY = timedelta(days=1)
-
 
 class DailyStatisticsStream(RateEventJob):
     """Keeps each day's rating count, users, mean, and share of users who rate close to the mean.
@@ -27,11 +25,12 @@ class DailyStatisticsStream(RateEventJob):
         self,
         spark: SparkSession,
         folder: str,
-        lateness: timedelta = DAY,
+        lateness: timedelta = timedelta(hours=24),
         threshold: float = DEFAULT_THRESHOLD,
     ) -> None:
         super().__init__(spark, folder)
-        self._lateness = lateness
+        delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
+        self._is_late = delay > lateness // timedelta(microseconds=1)
         self._threshold = threshold
         self.late_events = AppendTable(spark, f"{folder}/late_events", EVENT_SCHEMA)
         self._days = KeyedTable(
@@ -43,37 +42,32 @@ class DailyStatisticsStream(RateEventJob):
         )
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
-        late = delay > self._lateness // timedelta(microseconds=1)
-        day = utc_day(F.col("rated_at"))
-        set_aside = self.late_events.write(batch, rows.where(late))
-        newly_late = set_aside.groupBy(day.alias("day")).agg(F.count("*").alias("newly_late"))
-
+        late = _with_day(self.late_events.write(batch, rows.where(self._is_late)))
+        newly_late = late.select("day", F.lit(1).alias("late_events"))
+        stored = self._days.read(before=batch, matching=_with_day(rows).select("day"))
         # A new rating moves its day's mean, which every user of that day is compared with. So
-        # those days are summed up again; the filter on rated_at skips the files of other days.
-        first, last = rows.where(~late).agg(F.min(day), F.max(day)).first()
-        reopened = F.lit(False)
-        if first:
-            start, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (first, last + DAY))
-            reopened = (F.col("rated_at") >= start) & (F.col("rated_at") < end)
-        fresh = self._summarize(self.landing.read().where(reopened & ~late).withColumn("day", day))
-
-        days = rows.select(day.alias("day")).distinct()
-        stored = self._days.read(before=batch, matching=days)
-        all_late = F.zeroifnull("stored.late_events") + F.zeroifnull("newly_late")
-        merged = (
-            days.join(stored.select("day", F.struct("*").alias("stored")), "day", "left")
-            .join(fresh, "day", "left")
-            .join(newly_late, "day", "left")
-            .withColumns({name: F.coalesce(name, f"stored.{name}") for name in fresh.columns})
-            .withColumn("late_events", all_late)
-            .fillna({"ratings": 0, "users": 0})
+        # such days are summed up afresh, while late events only add to a count.
+        fresh = self._summarize(self._on_time_events_of_same_days(rows.where(~self._is_late)))
+        parts = (
+            stored.withColumn("age", F.lit(1))
+            .unionByName(fresh.withColumn("age", F.lit(0)), allowMissingColumns=True)
+            .unionByName(newly_late, allowMissingColumns=True)
         )
-        self._days.write(batch, merged)
+        figures = (F.min_by(name, "age").alias(name) for name in fresh.columns if name != "day")
+        days = parts.groupBy("day").agg(F.sum("late_events").alias("late_events"), *figures)
+        self._days.write(batch, days.fillna(0, ["ratings", "late_events", "users"]))
 
     def result(self) -> DataFrame:
         return self._days.read()
 
+    def _on_time_events_of_same_days(self, rows: DataFrame) -> DataFrame:
+        day_number = F.unix_date("day")
+        (days,) = _with_day(rows).agg(F.collect_set(day_number)).first()
+        # As a constant, the first day's start lets the scan skip the files of earlier days.
+        start = F.timestamp_seconds(F.lit(min(days, default=0) * SECONDS_PER_DAY))
+        recent = self.landing.read().where((F.col("rated_at") >= start) & ~self._is_late)
+        return _with_day(recent).where(day_number.isin(days))
+
     def _summarize(self, events: DataFrame) -> DataFrame:
         days = events.groupBy("day").agg(
             F.count("*").alias("ratings"), F.avg("rating").alias("day_mean")
@@ -103,7 +97,7 @@ class DailyErrorStream(RateEventJob):
         )
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        dated = rows.withColumn("day", utc_day(F.col("rated_at")))
+        dated = _with_day(rows)
         sums = row_per_method(
             PLAIN_METHODS,
             scored_events=lambda _: F.count("*"),
@@ -118,3 +112,7 @@ class DailyErrorStream(RateEventJob):
 
     def result(self) -> DataFrame:
         return self._errors.read().drop("error_sum")
+
+
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("day", utc_day(F.col("rated_at")))

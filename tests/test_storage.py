@@ -1,11 +1,13 @@
 """Stored tables are all or nothing, and repeating a write does no harm."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ratecraft.sources.files import Folder
-from ratecraft.sources.scratch import materialize, shared_folder
+from ratecraft.sources.scratch import materialize, shared_folder, short_lived_intermediates
 from ratecraft.sources.stores import AppendTable, KeyedTable, publish, read_published
 from tests.support import SimulatedStop, frame, rows_of
 
@@ -72,6 +74,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_frees_its_own_intermediates_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with short_lived_intermediates(spark):
+        inner = Path(urlparse(materialize(before).inputFiles()[0]).path)
+        assert inner.exists()
+    assert not inner.exists()
+    assert materialize(before).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
