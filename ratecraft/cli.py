@@ -58,7 +58,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         rejects_path=args.rejects,
         strict=args.strict,
         smoothing=args.smoothing,
-        timings=spark.read.parquet(args.timings) if args.timings else None,
+        timed_runs=args.timed_runs,
     )
 
 
@@ -115,7 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_input(evaluate, "train", "tab-separated training files")
     _add_input(evaluate, "test", "tab-separated test files")
     evaluate.add_argument("--smoothing", type=float, default=DEFAULT_SMOOTHING)
-    evaluate.add_argument("--timings", metavar="PATH", help="Parquet table of logged durations")
+    evaluate.add_argument(
+        "--timed-runs", type=int, default=0, metavar="N", help="report durations of N runs each"
+    )
     evaluate.set_defaults(run=_evaluate)
 
     recommend = commands.add_parser("recommend", parents=[report], help="serve one new person")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratecraft.errors import DataQualityError
 from ratecraft.functions.methods import ALL_METHODS
 from ratecraft.functions.scale import DEFAULT_SMOOTHING
+from ratecraft.jobs.timing import time_methods
 from ratecraft.operators.baseline import BaselineModel
 from ratecraft.operators.evaluation import method_errors
 from ratecraft.operators.ordering import DEFAULT_K
@@ -52,12 +53,12 @@ def report_errors(
     rejects_path: str | None = None,
     strict: bool = False,
     smoothing: float = DEFAULT_SMOOTHING,
-    timings: DataFrame | None = None,
+    timed_runs: int = 0,
 ) -> DataFrame:
     """Fit the five methods and report each one's mean absolute error on the test files.
 
-    Test rows of untrained users are set aside like invalid lines. Logged ``timings`` add a
-    section on durations to the report.
+    Test rows of untrained users are set aside like invalid lines. With ``timed_runs``, each
+    method is also run that many times on its own, and its durations go into the report.
     """
     train_checks = LineChecks(expected_train_lines, _below(rejects_path, "train_lines"), strict)
     test_checks = LineChecks(expected_test_lines, _below(rejects_path, "test_lines"), strict)
@@ -71,6 +72,7 @@ def report_errors(
     errors = method_errors(model, test, smoothing=smoothing)
     if report_path:
         errors = materialize(errors)
+        timings = time_methods(train, test, timed_runs, smoothing) if timed_runs else None
         reports.write_report(reports.evaluation_document(errors, ALL_METHODS, timings), report_path)
     return errors
 

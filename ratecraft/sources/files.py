@@ -93,8 +93,10 @@ class Folder:
 
 
 def reads_more_than(rows: DataFrame, size: int) -> bool:
-    """Whether the files behind a frame hold more than ``size`` bytes, or are too many to ask."""
+    """Whether a frame's input may exceed ``size`` bytes; true unless that is quickly ruled out."""
     files = rows.inputFiles()
+    if not files:
+        return not rows.isLocal()
     if len(files) > MAX_MEASURED_FILES:
         return True
     configuration = rows.sparkSession._jsc.hadoopConfiguration()

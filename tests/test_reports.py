@@ -79,6 +79,17 @@ def test_error_report_sets_bad_lines_and_cold_users_aside(spark, command, files,
     assert rows_of(read_published(spark, f"{rejects}/cold_user_rows")) == [(9, 10, 4.0)]
 
 
+def test_timed_runs_add_durations_to_the_report(command, files, tmp_path):
+    report = tmp_path / "report.json"
+    inputs = ["--train", files["train"], "--test", files["test"]]
+    command("evaluate", *inputs, "--json", report, "--timed-runs", 2)
+    section = json.loads(report.read_text())["Q3.1.5"]
+    slow, fast = (section[f"DurationInMicrosecFor{name}Method"] for name in ("Baseline", "Global"))
+    assert slow["stddev"] == approx((slow["max"] - slow["min"]) / 2)
+    ratio = section["RatioBetweenBaselineMethodAndGlobalMethod"]
+    assert ratio == approx(slow["average"] / fast["average"])
+
+
 def test_recommendation_report(command, files, tmp_path):
     report = tmp_path / "report.json"
     inputs = ["--data", files["train"], "--json", report, "--personal"]

@@ -36,18 +36,18 @@ def largest_share(rows):
     return max(Counter(tasks).values()) / len(tasks)
 
 
-def test_the_join_with_user_means_splits_a_hot_user(configure, skewed):
+def test_adaptive_execution_splits_a_lookup_between_two_aggregations(configure, skewed):
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     configure({**MANY_PARTITIONS, **NO_COALESCING, **small_thresholds})
-    normalized = normalized_ratings(skewed)
-    per_user = normalized.groupBy("user_id").agg(F.max("deviation"))
+    joined = lookup(skewed, user_statistics(skewed), "user_id")
+    per_user = joined.groupBy("user_id").agg(F.max(F.col("rating") - F.col("user_mean")))
     per_user.toArrow()
     assert "skew=true" in plan_of(per_user)
-    assert largest_share(normalized) < 0.1
+    assert largest_share(joined) < 0.1
 
 
 @pytest.mark.usefixtures("as_if_large")
