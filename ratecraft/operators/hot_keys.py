@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ratecraft.session import shuffle_partitions
 from ratecraft.sources.files import reads_more_than
@@ -34,7 +35,7 @@ class HotKeys:
         """Count the keys in a sample of ``rows``, which should be cheap to scan."""
         if not reads_more_than(rows, SMALL_INPUT_BYTES):
             return cls(keys, {})
-        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+        sample = rows.select(_key_hash(rows, keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
         # The rollup's grand total is the largest count, under a null key.
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
@@ -52,15 +53,24 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, by: Column) -> DataFrame:
         """Give each row one of its key's salts, chosen by the integer ``by``."""
-        return rows.withColumn("_salt", F.pmod(by, self._salt_count())) if self._salts else rows
+        if not self._salts:
+            return rows
+        return rows.withColumn("_salt", F.pmod(by, self._salt_count(rows)))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
         if not self._salts:
             return table
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        salts = F.sequence(F.lit(0), self._salt_count(table) - 1)
+        return table.withColumn("_salt", F.explode(salts))
 
-    def _salt_count(self) -> Column:
-        key = F.xxhash64(*self._keys)
+    def _salt_count(self, rows: DataFrame) -> Column:
+        key = _key_hash(rows, self._keys)
         salts = F.map_from_arrays(F.lit(list(self._salts)), F.lit(list(self._salts.values())))
         return F.when(key.isin(*self._salts), salts[key]).otherwise(1)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the key columns that is the same for equal integers of any width."""
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(F.col(key).cast("bigint") if key in integers else key for key in keys))

@@ -23,7 +23,7 @@ def lookup(
     hot partitions of ``rows``, but only if the join shares its shuffle with no aggregation
     before or after it, and a table of means grouped on the join key does just that. Joining on
     the bitwise complement of the first key, an integer, matches the same rows under a
-    partitioning of the join's own, so the split always applies.
+    partitioning of the join's own, so nothing blocks the split.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     theirs = {key: f"_lookup_{key}" for key in keys}

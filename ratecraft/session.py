@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default timestamp encoding has no statistics, so scans could not skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hot keys that are not salted are left to adaptive execution, which splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -79,6 +79,12 @@ def test_lookups_match_what_a_plain_join_does(spark, join, how):
     assert rows_of(join(rows, table, on, how)) == rows_of(rows.join(table, on, how))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_loses_no_row_when_the_sides_have_different_integer_types(skewed):
+    narrow = skewed.withColumn("user_id", F.col("user_id").cast("int"))
+    assert salted_lookup(narrow, user_statistics(skewed), "user_id").count() == skewed.count()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_graph_salts_hot_users_and_items(configure, skewed):
     configure(MANY_PARTITIONS)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -69,6 +70,16 @@ def test_a_report_never_replaces_a_folder(spark, tmp_path):
         Folder(spark, str(tmp_path)).write_text("report", "{}")
 
 
+def test_a_report_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_text("report.json", "earlier")
+    refusing = Mock(wraps=folder._fs)
+    refusing.rename.return_value = False
+    monkeypatch.setattr(folder, "_fs", refusing)
+    folder.write_text("report.json", "später")
+    assert (tmp_path / "report.json").read_text(encoding="utf-8") == "später"
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
