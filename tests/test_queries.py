@@ -29,7 +29,7 @@ JOINING_QUERIES = [
     "predict_baseline",
 ]
 
-# The queries without SQL are measured on the sample tables in their own test modules.
+# Queries without SQL only have to run here. Other modules check their operators' results.
 CASES = [
     (name, tables)
     for tables in ("sample", "awkward", "empty")

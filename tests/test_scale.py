@@ -93,6 +93,20 @@ def test_the_graph_salts_hot_users_and_items(configure, skewed):
         assert largest_share(graph.edges_by("item_id")) < 0.1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_lost_shuffle_outputs_and_cached_blocks_are_rebuilt_unchanged(spark, skewed):
+    with RatingGraph(skewed) as graph:
+        edges = graph.send(user_statistics(skewed).select("user_id", "user_ratings"))
+        joined = salted_lookup(skewed, edges.drop("_salt"), ["user_id", "item_id"])
+        before = rows_of(joined)
+
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        assert rows_of(joined) == before and len(before) == skewed.count()
+
+
 def test_a_tiled_join_spreads_one_key_and_loses_no_match(spark, configure):
     configure(MANY_PARTITIONS)
     left = [(0, n) for n in range(90)] + [(1, 1), *((2, n) for n in range(30)), (4, 0)]
