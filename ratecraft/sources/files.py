@@ -1,7 +1,7 @@
 """The few file operations that DataFrame writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -26,6 +26,11 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, as programs other than Spark need it."""
+        return self._fs.makeQualified(self._entry("")).toUri().toString()
+
     def create(self) -> "Folder":
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._entry(""))
@@ -78,15 +83,19 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return self / name
 
+    def removable_child(self, label: str) -> tuple[str, Callable[[], None]]:
+        """A path that nobody has used, and a function that removes what is written there."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        return self / name, lambda: self._fs.delete(self._entry(name), True)
+
     @contextmanager
     def scoped_child(self, label: str) -> Iterator[str]:
-        """Make a new subfolder that lasts until the block ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
+        """Give the path of a new subfolder that lasts until the block ends."""
+        path, remove = self.removable_child(label)
         try:
-            yield self / name
+            yield path
         finally:
-            self._fs.delete(self._entry(name), True)
+            remove()
 
     def _entry(self, name: str) -> JavaObject:
         return self._to_path(self / name)

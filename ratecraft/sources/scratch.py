@@ -7,11 +7,12 @@ executors, and tells the planner their true size before it decides whether to br
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,7 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
-_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_scoped_folder: ContextVar[Folder | None] = ContextVar("scoped_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,24 +33,35 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratecraft-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder().name
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
-    """A new path for the tables and reports of one job run. They outlast the application."""
+    """A new path in the shared folder for the tables and reports of one job run."""
     path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     logger.info("Writing %s to %s", label, path)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return the written copy, which lasts as long as the application."""
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and return the written copy.
+
+    The copy lasts until it is released or the application ends.
+    """
     spark = rows.sparkSession
     folder = _scoped_folder.get() or _intermediates(spark, shared_folder(spark))
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path, remove = folder.removable_child("table")
+    rows.write.parquet(path, compression=compression)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _removers[copy] = remove
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free frames that ``materialize`` returned and nothing will read again. Others are ignored."""
+    for copy in copies:
+        if copy in _removers:
+            _removers.pop(copy)()
 
 
 def materialize_and_measure(
@@ -73,7 +86,7 @@ def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
 def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
     """Let what is materialized within the block last only until the block ends."""
     with Folder(spark, shared_folder(spark)).scoped_child("intermediates") as folder:
-        token = _scoped_folder.set(folder)
+        token = _scoped_folder.set(Folder(spark, folder))
         try:
             yield
         finally:
@@ -81,5 +94,11 @@ def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
 
 
 @cache
-def _intermediates(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).temporary_child("intermediates")
+def _intermediates(spark: SparkSession, parent: str) -> Folder:
+    return Folder(spark, Folder(spark, parent).temporary_child("intermediates"))
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in a local session, until Python exits."""
+    return tempfile.TemporaryDirectory(prefix="ratecraft-", ignore_cleanup_errors=True)
