@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ratecraft.session import shuffle_partitions
 from ratecraft.sources.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is just U+0009 to U+000D and U+0020.
+WORD = r"\S+"
 SAMPLE_ORDER = "sample_order"
 MIN_SALTS = 32
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
