@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.scale import denormalize
 
 PLAIN_METHODS = ("global", "user", "item", "baseline")
+FEATURES = ("global_mean", "user_mean", "item_mean", "item_deviation", "smoothed_deviation")
 ALL_METHODS = (*PLAIN_METHODS, "smoothed")
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.errors import DataQualityError
-from ratecraft.functions.methods import ALL_METHODS
+from ratecraft.functions.methods import ALL_METHODS, FEATURES
 from ratecraft.functions.scale import DEFAULT_SMOOTHING
 from ratecraft.jobs.timing import time_methods
 from ratecraft.operators.baseline import BaselineModel
-from ratecraft.operators.evaluation import method_errors
+from ratecraft.operators.evaluation import errors_from_features
 from ratecraft.operators.ordering import DEFAULT_K
-from ratecraft.operators.predictors import screen_cold_users
+from ratecraft.operators.predictors import Scored
 from ratecraft.operators.recommend import recommend_for_person
 from ratecraft.operators.statistics import DEFAULT_THRESHOLD, rating_spread
 from ratecraft.sources import reports
@@ -65,11 +65,12 @@ def report_errors(
     train = read_ratings(spark, train_path, train_checks)
     test = read_ratings(spark, test_path, test_checks)
 
-    model = BaselineModel.fit(train)
-    cold = screen_cold_users(model, test, strict)
+    features = BaselineModel.fit(train).features(test, smoothing, keep_cold_users=True)
+    scored = Scored.of(test, features, *FEATURES, strict=strict)
     if rejects_path:
-        publish(cold, _below(rejects_path, "cold_user_rows"))
-    errors = method_errors(model, test, smoothing=smoothing)
+        scored = scored.materialized()
+        publish(scored.cold_user_rows, _below(rejects_path, "cold_user_rows"))
+    errors = errors_from_features(scored.joined)
     if report_path:
         errors = materialize(errors)
         timings = time_methods(train, test, timed_runs, smoothing) if timed_runs else None

@@ -11,6 +11,7 @@ from ratecraft.functions.scale import (
     rating_scale,
     smoothed_deviation,
 )
+from ratecraft.operators.hot_keys import HotKeys
 from ratecraft.operators.joins import salted_lookup
 from ratecraft.operators.screening import RATING_COLUMNS
 from ratecraft.sources.scratch import materialize, materialize_and_measure
@@ -27,14 +28,16 @@ def user_statistics(ratings: DataFrame) -> DataFrame:
     )
 
 
-def normalized_ratings(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def normalized_ratings(
+    ratings: DataFrame, users: DataFrame | None = None, hot_users: HotKeys | None = None
+) -> DataFrame:
     """Each rating with its ``user_mean``, the ``scale`` on its side and its ``deviation``.
 
-    ``users`` gives the means if they are known already.
+    ``users`` gives the means, and ``hot_users`` the keys to salt, if they are known already.
     """
     users = user_statistics(ratings) if users is None else users
     rating, mean = F.col("rating"), F.col("user_mean")
-    return salted_lookup(ratings, users, "user_id").select(
+    return salted_lookup(ratings, users, "user_id", source=hot_users).select(
         *RATING_COLUMNS,
         mean,
         rating_scale(rating, mean).alias("scale"),
@@ -42,10 +45,12 @@ def normalized_ratings(ratings: DataFrame, users: DataFrame | None = None) -> Da
     )
 
 
-def item_statistics(ratings: DataFrame, users: DataFrame) -> DataFrame:
+def item_statistics(
+    ratings: DataFrame, users: DataFrame, hot_users: HotKeys | None = None
+) -> DataFrame:
     """The number and sum of each item's ratings by ``users``, and the sum of their deviations."""
     return (
-        normalized_ratings(ratings, users)
+        normalized_ratings(ratings, users, hot_users)
         .groupBy("item_id")
         .agg(
             F.count("*").alias("item_ratings"),
@@ -80,8 +85,8 @@ class BaselineModel:
     @classmethod
     def fit(cls, train: DataFrame) -> "BaselineModel":
         """Fit in two scans: one now, for users and totals, and one when the items are used."""
-        users, totals = _store_users(user_statistics(train))
-        return cls(totals, users, item_statistics(train, users))
+        users, totals, hot_users = _store_users(user_statistics(train))
+        return cls(totals, users, item_statistics(train, users, hot_users))
 
     def materialized(self) -> "BaselineModel":
         """The same model with its items computed, for use in more than one plan."""
@@ -98,7 +103,7 @@ class BaselineModel:
         before = materialize(theirs.select(RATING_COLUMNS))
         after = before.unionByName(added.select(RATING_COLUMNS))
         unmoved = self.users.join(raters, "user_id", "left_anti")
-        users, totals = _store_users(unmoved.unionByName(user_statistics(after)))
+        users, totals, _ = _store_users(unmoved.unionByName(user_statistics(after)))
 
         sums = ["item_ratings", "item_sum", "deviation_sum"]
         withdrawn = item_statistics(before, self.users).withColumns({c: -F.col(c) for c in sums})
@@ -143,15 +148,12 @@ class BaselineModel:
         are costly to compute, name the stored ``source`` to look for hot keys in.
         """
         source = rows if source is None else source
+        hot_users, hot_items = HotKeys.find_each(source, ["user_id"], ["item_id"])
         how = "left" if keep_cold_users else "inner"
-        rows = salted_lookup(rows, self.users, "user_id", how, source)
-        rows = salted_lookup(rows, self.item_features(smoothing), "item_id", "left", source)
+        rows = salted_lookup(rows, self.users, "user_id", how, hot_users)
+        rows = salted_lookup(rows, self.item_features(smoothing), "item_id", "left", hot_items)
         return rows.withColumn("global_mean", self.global_mean())
 
-    def cold_user_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows whose user the model has never seen."""
-        return salted_lookup(rows, self.users, "user_id", "left_anti")
-
     def describe(self) -> DataFrame:
         """The whole model as one table with rows of ``kind`` global, user and item."""
         overall = self.users.sparkSession.range(1).select(
@@ -187,11 +189,14 @@ def deviation_changes(old: BaselineModel, new: BaselineModel) -> DataFrame:
     return both.select("item_id", gained.alias("added_ratings"), "old_deviation", "new_deviation")
 
 
-def _store_users(users: DataFrame) -> tuple[DataFrame, Totals]:
-    stored, totals = materialize_and_measure(
+def _store_users(users: DataFrame) -> tuple[DataFrame, Totals, HotKeys]:
+    stored, measured = materialize_and_measure(
         users,
         ratings=F.coalesce(F.sum("user_ratings"), F.lit(0)),
         rating_sum=F.coalesce(F.sum("user_sum"), F.lit(0.0)),
         users=F.count("*"),
+        largest=F.coalesce(F.max("user_ratings"), F.lit(0)),
     )
-    return stored, Totals(**totals)
+    totals = Totals(measured["ratings"], measured["rating_sum"], measured["users"])
+    counts = stored.select("user_id", "user_ratings")
+    return stored, totals, HotKeys.from_counts(counts, totals.ratings, measured["largest"])

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ratecraft.session import shuffle_partitions
-from ratecraft.sources.files import reads_more_than
 
-# An input this small is quickly done even if one task gets all of it.
-SMALL_INPUT_BYTES = 8 * 2**20
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 256
+# A key with fewer rows than this is never hot; a sample could not tell it from the others.
+MIN_HOT_ROWS = 1000
 # A key is hot from half a partition's share of the rows. It is cut finely, so that it matters
 # little when two pieces hash to one partition.
 HOT_PARTITIONS = 0.5
@@ -33,18 +31,33 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the keys in a sample of ``rows``, which should be cheap to scan."""
-        if not reads_more_than(rows, SMALL_INPUT_BYTES):
-            return cls(keys, {})
-        sample = rows.select(_key_hash(rows, keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-        # The rollup's grand total is the largest count, under a null key.
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-        salts = {
-            key: math.ceil(SALTS_PER_PARTITION * count / per_partition)
-            for key, count in counts.items()
-            if count > HOT_PARTITIONS * per_partition
-        }
-        return cls(keys, salts)
+        return cls.find_each(rows, keys)[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list["HotKeys"]:
+        """Like ``find`` for several sets of key columns, in one scan."""
+        partitions = shuffle_partitions(rows.sparkSession)
+        # The constant at the end counts the sample itself, and so comes first in the result.
+        hashes = F.array(*(_key_hash(rows, keys) for keys in key_sets), F.lit(0))
+        sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.posexplode(hashes))
+        counts = sample.groupBy("pos", "col").agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
+        most = len(key_sets) * math.ceil(partitions / HOT_PARTITIONS)
+        largest = counts.orderBy(F.desc("rows")).take(most + 1)
+        share = largest[0].rows / partitions if largest else 0
+        return [
+            cls(keys, _salts({key: n for place, key, n in largest if place == number}, share))
+            for number, keys in enumerate(key_sets)
+        ]
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, total: int, largest: int) -> "HotKeys":
+        """Use a stored table of a key and its rows. It is read only if its ``largest`` is hot."""
+        key, rows = counts.columns
+        share = total / shuffle_partitions(counts.sparkSession)
+        if largest <= _hot_above(share):
+            return cls([key], {})
+        hot = counts.where(F.col(rows) > _hot_above(share)).select(_key_hash(counts, [key]), rows)
+        return cls([key], _salts(dict(hot.collect()), share))
 
     @property
     def salted_keys(self) -> list[str]:
@@ -70,6 +83,19 @@ class HotKeys:
         return F.when(key.isin(*self._salts), salts[key]).otherwise(1)
 
 
+def _hot_above(share: float) -> float:
+    """Where keys get hot, given a partition's share of rows. That bounds how many can be."""
+    return max(HOT_PARTITIONS * share, MIN_HOT_ROWS)
+
+
+def _salts(counts: Mapping[int, float], share: float) -> dict[int, int]:
+    return {
+        key: math.ceil(SALTS_PER_PARTITION * rows / share)
+        for key, rows in counts.items()
+        if rows > _hot_above(share)
+    }
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the key columns that is the same for equal integers of any width."""
     integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}

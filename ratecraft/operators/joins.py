@@ -37,15 +37,17 @@ def salted_lookup(
     table: DataFrame,
     keys: str | Sequence[str],
     how: str = "inner",
-    source: DataFrame | None = None,
+    source: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """A ``lookup`` that first finds the hot keys of ``rows`` and salts them.
 
     Adaptive execution judges partitions by compressed size, and so overlooks a mass of identical
     rows. Counting costs a scan, so ``rows`` must be stored, or derive from a stored ``source``.
+    If the hot keys are known already, give them as the source.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    hot = HotKeys.find(rows if source is None else source, keys)
+    source = rows if source is None else source
+    hot = source if isinstance(source, HotKeys) else HotKeys.find(source, keys)
     # Each input partition's hot rows stay together. A row number would cut them finer, but could
     # come out differently when a lost partition is recomputed.
     scattered = hot.scatter(rows, by=F.spark_partition_id())

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.errors import DataQualityError
@@ -12,14 +12,40 @@ from ratecraft.operators.baseline import BaselineModel, user_statistics
 from ratecraft.operators.joins import salted_lookup
 from ratecraft.operators.screening import PAIR
 from ratecraft.operators.statistics import global_mean
+from ratecraft.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Scored:
-    """A test set divided into the rows that could be scored and those of untrained users."""
+    """A test set joined to a model once, and divided by whether a row's user is ``trained``."""
 
-    rows: DataFrame
-    cold_user_rows: DataFrame
+    joined: DataFrame
+    test_columns: list[str]
+
+    @classmethod
+    def of(
+        cls, test: DataFrame, features: DataFrame, *added: Column | str, strict: bool = False
+    ) -> "Scored":
+        """Add columns from a left join of the test set. In strict mode no user may be cold."""
+        trained = F.col("user_mean").isNotNull().alias("trained")
+        scored = cls(features.select(*test.columns, *added, trained), test.columns)
+        if strict and (example := scored.cold_user_rows.first()):
+            raise DataQualityError(f"test user {example.user_id} has no training rating")
+        return scored
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that could be scored."""
+        return self.joined.where("trained").drop("trained")
+
+    @property
+    def cold_user_rows(self) -> DataFrame:
+        """The test rows of untrained users."""
+        return self.joined.where(~F.col("trained")).select(self.test_columns)
+
+    def materialized(self) -> "Scored":
+        """The same with the join computed, for a job that reads both parts."""
+        return replace(self, joined=materialize(self.joined))
 
 
 def predict_global_mean(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -42,9 +68,8 @@ def predict_item_mean(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def predict_user_mean(model: BaselineModel, test: DataFrame, strict: bool = False) -> Scored:
     """Add the user's mean to the rows of trained users as their ``prediction``."""
-    rows = salted_lookup(test, model.users, "user_id")
-    predicted = rows.select(*test.columns, prediction("user").alias("prediction"))
-    return Scored(predicted, screen_cold_users(model, test, strict))
+    rows = salted_lookup(test, model.users, "user_id", "left")
+    return Scored.of(test, rows, prediction("user").alias("prediction"), strict=strict)
 
 
 def predict_baseline(
@@ -55,23 +80,14 @@ def predict_baseline(
     A positive ``smoothing`` shrinks the deviations of rarely rated items. An untrained item
     gets the global mean, not the user's.
     """
-    rows = model.features(test, smoothing)
-    predicted = rows.select(*test.columns, prediction("smoothed").alias("prediction"))
-    return Scored(predicted, screen_cold_users(model, test, strict))
+    rows = model.features(test, smoothing, keep_cold_users=True)
+    return Scored.of(test, rows, prediction("smoothed").alias("prediction"), strict=strict)
 
 
 def baseline_features(model: BaselineModel, test: DataFrame, strict: bool = False) -> Scored:
     """Add ``user_mean`` and ``item_deviation``, null for an untrained item, as model inputs."""
-    rows = model.features(test).select(*test.columns, "user_mean", "item_deviation")
-    return Scored(rows, screen_cold_users(model, test, strict))
-
-
-def screen_cold_users(model: BaselineModel, test: DataFrame, strict: bool) -> DataFrame:
-    """The test rows of untrained users. In strict mode there must be none."""
-    cold = model.cold_user_rows(test)
-    if strict and (example := cold.first()):
-        raise DataQualityError(f"test user {example.user_id} has no training rating")
-    return cold
+    rows = model.features(test, keep_cold_users=True)
+    return Scored.of(test, rows, "user_mean", "item_deviation", strict=strict)
 
 
 def predict_unrated(model: BaselineModel, lists: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, configure: Callable) -> None:
     configure(NO_BROADCAST)
     monkeypatch.setattr(graph, "MAX_BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(shelves, "FRONT", 7)
-    monkeypatch.setattr(hot_keys, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 0)
     monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 0.5)
 
 

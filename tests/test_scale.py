@@ -7,12 +7,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators.baseline import normalized_ratings, user_statistics
+from ratecraft.operators.baseline import BaselineModel, normalized_ratings, user_statistics
 from ratecraft.operators.graph import RatingGraph
 from ratecraft.operators.joins import expand_range, lookup, salted_lookup, tiled_join
 from ratecraft.operators.ordering import preceding_totals, top_k
 from ratecraft.plans import prediction, statistics
-from ratecraft.sources.files import reads_more_than
 from tests.brute_force import grouped
 from tests.support import NO_BROADCAST, NO_COALESCING, assert_same_rows, frame, plan_of, rows_of
 
@@ -61,11 +60,20 @@ def test_a_mass_of_identical_rows_is_spread_without_adaptive_execution(spark, co
     assert largest_share(normalized_ratings(copies)) < 0.1
 
 
-def test_input_size_is_measured_on_paths_that_need_escaping(spark, tmp_path):
-    path = str(tmp_path / "100% a+b")
-    spark.range(1000).write.parquet(path)
-    assert reads_more_than(spark.read.parquet(path), 1000)
-    assert not reads_more_than(spark.read.parquet(path), 100_000)
+def test_identical_rows_are_spread_however_small_their_files(spark, configure, tmp_path):
+    configure({**MANY_PARTITIONS, **NO_COALESCING, "spark.sql.files.maxPartitionBytes": "1m"})
+    copies = spark.range(0, 200_000, numPartitions=16).select(F.lit(7), F.lit(7), F.lit(3.0))
+    copies.toDF("user_id", "item_id", "rating").write.parquet(str(tmp_path / "copies"))
+    stored = spark.read.parquet(str(tmp_path / "copies"))
+    assert largest_share(normalized_ratings(stored)) < 0.3
+    assert "_salt" in plan_of(BaselineModel.fit(stored).items)
+
+
+def test_the_baseline_prediction_takes_few_jobs(spark, data_dir):
+    spark.sparkContext.setJobGroup("counted", "")
+    prediction.predict_baseline(spark, data_dir).collect()
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted")) <= 11
 
 
 @pytest.mark.usefixtures("as_if_large")
