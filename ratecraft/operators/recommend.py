@@ -1,9 +1,12 @@
 """Recommendations from the baseline model.
 
 A ``catalogue`` has one row per ``item_id``. Lists are ordered by prediction, with ties going to
-the smaller item id. Items that nobody rated compete too, at the global mean.
+the smaller item id. Items that nobody rated compete too, at the global mean. Catalogue columns
+named in ``carry`` travel with the items, since a later join would be on a few very hot keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from ratecraft.functions.comparison import TIE_WIDTH
 from ratecraft.functions.methods import prediction
 from ratecraft.functions.scale import MAX_RATING, MIN_RATING, denormalize
 from ratecraft.operators.baseline import BaselineModel, user_statistics
-from ratecraft.operators.joins import lookup, salted_lookup
+from ratecraft.operators.hot_keys import HotKeys
+from ratecraft.operators.joins import salted_lookup
 from ratecraft.operators.ordering import DEFAULT_K, top_k
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS, usable
 from ratecraft.operators.shelves import Shelves
@@ -31,7 +35,14 @@ class BaselineRecommender:
     on that side tie, so they get a shelf each. ``UNTRAINED`` items tie for everyone.
     """
 
-    def __init__(self, model: BaselineModel, catalogue: DataFrame, smoothing: float = 0.0) -> None:
+    def __init__(
+        self,
+        model: BaselineModel,
+        catalogue: DataFrame,
+        smoothing: float = 0.0,
+        carry: Sequence[str] = (),
+    ) -> None:
+        self._item = ["item_id", *carry]
         deviation = model.deviation(smoothing)
 
         def placed(merits: dict[int, Column]) -> Column:
@@ -48,8 +59,8 @@ class BaselineRecommender:
         }
         untrained = {UNTRAINED: F.lit(None).cast("double")}
         places = F.when(deviation.isNull(), placed(untrained)).otherwise(placed(trained))
-        items = catalogue.select("item_id").join(model.materialized().items, "item_id", "left")
-        self._shelves = Shelves(items.select("item_id", F.inline(places)), SHELVES)
+        items = catalogue.select(self._item).join(model.materialized().items, "item_id", "left")
+        self._shelves = Shelves(items.select(*self._item, F.inline(places)), SHELVES)
         self._global_mean = model.global_mean()
 
     def recommend(
@@ -87,29 +98,43 @@ class BaselineRecommender:
         )
         scored = self._shelves.unrated(spans, rated).withColumn("prediction", score(F.col("merit")))
         best = top_k(scored, "prediction", k, per=["user_id"])
-        return best.select("user_id", "rank", "item_id", "prediction", mean)
+        return best.select("user_id", "rank", *self._item, "prediction", mean)
 
 
 def recommend_for_all(
-    train: DataFrame, catalogue: DataFrame, smoothing: float = 0.0, k: int = DEFAULT_K
+    train: DataFrame,
+    catalogue: DataFrame,
+    smoothing: float = 0.0,
+    k: int = DEFAULT_K,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fit the baseline and give every user of ``train`` their best unrated items."""
     model = BaselineModel.fit(train)
-    return BaselineRecommender(model, catalogue, smoothing).recommend(model.users, train, k)
+    return BaselineRecommender(model, catalogue, smoothing, carry).recommend(model.users, train, k)
 
 
 def recommend_with_shared_fit(
-    ratings: DataFrame, lists: DataFrame, catalogue: DataFrame, k: int = DEFAULT_K
+    ratings: DataFrame,
+    lists: DataFrame,
+    catalogue: DataFrame,
+    k: int = DEFAULT_K,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fit once on the ratings plus all newcomers' unscreened lists, and serve each newcomer."""
     train = add_personal_ratings(ratings, lists)
     model = BaselineModel.fit(train)
-    newcomers = model.users.join(lists.select("user_id").distinct(), "user_id", "left_semi")
-    return BaselineRecommender(model, catalogue).recommend(materialize(newcomers), train, k)
+    listed = lists.select("user_id").distinct()
+    newcomers = materialize(model.users.join(listed, "user_id", "left_semi"))
+    rated = salted_lookup(train.select(PAIR), newcomers.select("user_id"), "user_id", "left_semi")
+    return BaselineRecommender(model, catalogue, carry=carry).recommend(newcomers, rated, k)
 
 
 def recommend_with_own_fits(
-    ratings: DataFrame, lists: DataFrame, catalogue: DataFrame, k: int = DEFAULT_K
+    ratings: DataFrame,
+    lists: DataFrame,
+    catalogue: DataFrame,
+    k: int = DEFAULT_K,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Serve each newcomer from the unrated items of their list, as if only they had joined.
 
@@ -143,11 +168,13 @@ def recommend_with_own_fits(
         .distinct()
         .join(rated.select(PAIR).distinct(), PAIR, "left_anti")
     )
-    items = catalogue.select("item_id").join(model.item_features(), "item_id", "left")
-    candidates = lookup(lookup(unrated, means, "user_id"), items, "item_id")
-    scored = candidates.select(*PAIR, prediction("baseline").alias("prediction"), "user_mean")
+    items = catalogue.select("item_id", *carry).join(model.item_features(), "item_id", "left")
+    hot_users, hot_items = HotKeys.find_each(lists, ["user_id"], ["item_id"])
+    candidates = salted_lookup(unrated, means, "user_id", source=hot_users)
+    candidates = salted_lookup(candidates, items, "item_id", source=hot_items)
+    scored = candidates.withColumn("prediction", prediction("baseline"))
     best = top_k(scored, "prediction", k, per=["user_id"])
-    return best.select("user_id", "rank", "item_id", "prediction", "user_mean")
+    return best.select("user_id", "rank", "item_id", *carry, "prediction", "user_mean")
 
 
 def recommend_for_person(ratings: DataFrame, personal: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -200,11 +227,17 @@ def add_personal_ratings(ratings: DataFrame, lists: DataFrame) -> DataFrame:
     return ratings.select(RATING_COLUMNS).unionByName(usable(lists).select(RATING_COLUMNS))
 
 
-def attach_titles(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Put each item's ``title`` after its ``item_id``. Rows of unlisted items are left out."""
+def attach_titles(
+    rows: DataFrame, catalogue: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
+    """Put each item's ``title`` after its ``item_id``. Rows of unlisted items are left out.
+
+    If ``rows`` are costly to compute, name the stored ``source`` to look for hot items in.
+    """
     columns = rows.columns
     columns.insert(columns.index("item_id") + 1, "title")
-    return lookup(rows, catalogue.select("item_id", "title"), "item_id").select(columns)
+    titles = catalogue.select("item_id", "title")
+    return salted_lookup(rows, titles, "item_id", source=source).select(columns)
 
 
 def best_items(model: BaselineModel, catalogue: DataFrame, k: int = DEFAULT_K) -> DataFrame:

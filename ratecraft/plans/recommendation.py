@@ -99,8 +99,9 @@ SELECT item_id, min(title) AS title FROM personal GROUP BY ALL"""
 
 def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's test predictions for catalogue movies, with their titles."""
-    scored = predict_baseline(baseline(spark, data_dir), held_out(spark, data_dir))
-    return recommend.attach_titles(scored.rows, read_table(spark, data_dir, "movies"))
+    test = held_out(spark, data_dir)
+    scored = predict_baseline(baseline(spark, data_dir), test)
+    return recommend.attach_titles(scored.rows, read_table(spark, data_dir, "movies"), test)
 
 
 ATTACH_TITLES_SQL = f"""WITH {SCORED_TEST}
@@ -144,8 +145,9 @@ def recommend_each_newcomer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newcomer's five best unrated movies of their own list, as if only they had joined."""
     movies = read_table(spark, data_dir, "movies")
     lists = read_table(spark, data_dir, "personal_lists")
-    best = recommend.recommend_with_own_fits(history(spark, data_dir), lists, movies)
-    return recommend.attach_titles(best.drop("user_mean"), movies)
+    ratings = history(spark, data_dir)
+    best = recommend.recommend_with_own_fits(ratings, lists, movies, carry=["title"])
+    return best.drop("user_mean")
 
 
 RECOMMEND_EACH_NEWCOMER_SQL = f"""WITH {TRAIN}, {FIT},
