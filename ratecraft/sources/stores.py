@@ -8,12 +8,20 @@ folders stay for readers that still use them.
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ratecraft.sources.files import Folder
 
+# A sought key costs up to one page in each file, so pages are kept small.
+PAGE_ROWS = 512
+# With more keys than this a filter on them costs more than it saves, and the table is scanned.
+MAX_SOUGHT_KEYS = 256
+# Files are cut at multiples of 2**HASH_RANGE_BITS in the hash of the index.
+HASH_RANGE_BITS = 18
+INDEX_SALTS = 16
+
 
 class Versions:
     """A result that is replaced whole. Each run adds a ``version-N`` folder; the last counts."""
@@ -81,6 +89,9 @@ class KeyedTable:
     A batch stores only the rows it changes, so its cost does not grow with the table. Readers
     take each key's newest row. After ``compact_after`` batches a full copy is written, and
     reading starts from there. Writing a batch again changes nothing.
+
+    Files are clustered and sorted by a hash of the ``index``, some or by default all of the keys.
+    Reading the rows of a few index values thus skips nearly all Parquet pages.
     """
 
     def __init__(
@@ -90,12 +101,15 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 16,
+        index: Sequence[str] | None = None,
     ) -> None:
         self.keys = list(keys)
+        self._index = list(index or keys)
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._stored_schema = StructType([*self._schema, StructField("_batch", LongType())])
+        hidden = [StructField("_batch", LongType()), StructField("_hash", IntegerType())]
+        self._stored_schema = StructType([*self._schema, *hidden])
         self._compact_after = compact_after
 
     def __contains__(self, batch: int) -> bool:
@@ -127,7 +141,7 @@ class KeyedTable:
         else:
             rows = self._read(paths)
             if matching is not None:
-                rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+                rows = self._seek(rows, matching) if paths else rows
             if len(paths) > 1:
                 rows = self._newest(rows)
         return rows.select(*self._schema.names)
@@ -135,13 +149,29 @@ class KeyedTable:
     def _read(self, paths: Sequence[str]) -> DataFrame:
         return read_folders(self._spark, paths, self._stored_schema)
 
+    def _hash(self) -> Column:
+        return F.hash(*(F.col(key).cast(self._schema[key].dataType) for key in self._index))
+
+    def _seek(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if set(self._index) <= set(matching.columns):
+            hashes = matching.select(self._hash()).distinct().take(MAX_SOUGHT_KEYS + 1)
+            if len(hashes) <= MAX_SOUGHT_KEYS:
+                rows = rows.where(_hash_among(sorted(value for (value,) in hashes)))
+        return rows.join(matching.distinct(), matching.columns, "left_semi")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name not in self.keys)
         return rows.groupBy(self.keys).agg(*(F.max_by(c, "_batch").alias(c) for c in values))
 
     def _commit(self, name: str, batch: int, rows: DataFrame) -> None:
+        rows = rows.withColumns({"_batch": F.lit(batch), "_hash": self._hash()})
+        files = [F.shiftright("_hash", HASH_RANGE_BITS)]
+        if self._index != self.keys:
+            # One index value may have any number of rows.
+            files.append(F.pmod(F.xxhash64(*self.keys), F.lit(INDEX_SALTS)))
+        clustered = rows.to(self._stored_schema).repartition(*files).sortWithinPartitions("_hash")
         with self._folder.staging(name) as staging:
-            rows.withColumn("_batch", F.lit(batch)).to(self._stored_schema).write.parquet(staging)
+            clustered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(staging)
 
     def _current_folders(self, before: int | None) -> list[str]:
         names = self._folder.names(("changes-", "full-"))
@@ -159,5 +189,14 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType |
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _hash_among(hashes: Sequence[int]) -> str:
+    """A binary search as a condition. For one long list, Parquet would test only its extremes."""
+    if len(hashes) <= 8:
+        return f"_hash IN ({','.join(map(str, hashes)) or 'NULL'})"
+    low, high = hashes[: len(hashes) // 2], hashes[len(hashes) // 2 :]
+    below = f"_hash < {high[0]}"
+    return f"({below} AND {_hash_among(low)} OR NOT {below} AND {_hash_among(high)})"
+
+
 def _number(name: str) -> int:
     return int(name.rpartition("-")[2])

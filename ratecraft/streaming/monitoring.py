@@ -5,13 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.buckets import SECONDS_PER_DAY, utc_day
+from ratecraft.functions.buckets import utc_day
 from ratecraft.functions.comparison import TIE_DECIMALS, is_close
 from ratecraft.functions.methods import PLAIN_METHODS, abs_error, row_per_method
 from ratecraft.operators.baseline import BaselineModel
 from ratecraft.operators.statistics import DEFAULT_THRESHOLD
 from ratecraft.sources.stores import AppendTable, KeyedTable
-from ratecraft.streaming.base import EVENT_SCHEMA, RateEventJob, add_to_stored
+from ratecraft.streaming.base import (
+    EVENT_SCHEMA,
+    TALLY_SCHEMA,
+    RateEventJob,
+    add_to_stored,
+    as_tallies,
+)
 
 
 class DailyStatisticsStream(RateEventJob):
@@ -33,6 +39,13 @@ class DailyStatisticsStream(RateEventJob):
         self._is_late = delay > lateness // timedelta(microseconds=1)
         self._threshold = threshold
         self.late_events = AppendTable(spark, f"{folder}/late_events", EVENT_SCHEMA)
+        self._tallies = KeyedTable(
+            spark,
+            f"{folder}/user_tallies",
+            f"day date, user_id bigint, {TALLY_SCHEMA}",
+            ["day", "user_id"],
+            index=["day"],
+        )
         self._days = KeyedTable(
             spark,
             f"{folder}/days",
@@ -45,9 +58,12 @@ class DailyStatisticsStream(RateEventJob):
         late = _with_day(self.late_events.write(batch, rows.where(self._is_late)))
         newly_late = late.select("day", F.lit(1).alias("late_events"))
         stored = self._days.read(before=batch, matching=_with_day(rows).select("day"))
+        on_time = as_tallies(_with_day(rows.where(~self._is_late)))
+        touched = on_time.select(self._tallies.keys)
+        changed = self._tallies.write(batch, add_to_stored(self._tallies, batch, on_time, touched))
         # A new rating moves its day's mean, which every user of that day is compared with. So
-        # such days are summed up afresh, while late events only add to a count.
-        fresh = self._summarize(self._on_time_events_of_same_days(rows.where(~self._is_late)))
+        # such days are summed up afresh from their users' tallies; late events only add to a count.
+        fresh = self._summarize(self._tallies.read(matching=changed.select("day")))
         parts = (
             stored.withColumn("age", F.lit(1))
             .unionByName(fresh.withColumn("age", F.lit(0)), allowMissingColumns=True)
@@ -60,22 +76,15 @@ class DailyStatisticsStream(RateEventJob):
     def result(self) -> DataFrame:
         return self._days.read()
 
-    def _on_time_events_of_same_days(self, rows: DataFrame) -> DataFrame:
-        day_number = F.unix_date("day")
-        (days,) = _with_day(rows).agg(F.collect_set(day_number)).first()
-        # As a constant, the first day's start lets the scan skip the files of earlier days.
-        start = F.timestamp_seconds(F.lit(min(days, default=0) * SECONDS_PER_DAY))
-        recent = self.landing.read().where((F.col("rated_at") >= start) & ~self._is_late)
-        return _with_day(recent).where(day_number.isin(days))
-
-    def _summarize(self, events: DataFrame) -> DataFrame:
-        days = events.groupBy("day").agg(
-            F.count("*").alias("ratings"), F.avg("rating").alias("day_mean")
+    def _summarize(self, tallies: DataFrame) -> DataFrame:
+        days = tallies.groupBy("day").agg(
+            F.sum("ratings").alias("ratings"),
+            (F.sum("rating_sum").cast("double") / F.sum("ratings")).alias("day_mean"),
         )
+        user_mean = F.col("rating_sum").cast("double") / F.col("ratings")
         close = is_close(F.col("user_mean"), F.col("day_mean"), self._threshold, TIE_DECIMALS)
         return (
-            events.groupBy("day", "user_id")
-            .agg(F.avg("rating").alias("user_mean"))
+            tallies.select("day", user_mean.alias("user_mean"))
             # One row per calendar day, however many events there are.
             .join(F.broadcast(days), "day")
             .groupBy(days.columns)

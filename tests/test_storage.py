@@ -99,3 +99,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_few_keys_are_read_without_scanning_a_large_table(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.write(0, spark.range(500_000).selectExpr("id", "string(id) AS value"))
+    found = table.read(matching=spark.range(0, 500_000, 25_000))
+    assert sorted(row.id for row in found.collect()) == list(range(0, 500_000, 25_000))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.1 * 500_000
