@@ -9,7 +9,7 @@ from ratecraft.functions.methods import prediction
 from ratecraft.functions.scale import MAX_RATING, MIN_RATING
 from ratecraft.functions.validity import has_ids, is_finite, on_scale
 from ratecraft.operators.baseline import BaselineModel, normalized_ratings
-from ratecraft.operators.joins import lookup, salted_lookup, stack
+from ratecraft.operators.joins import salted_lookup, stack
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS, usable
 
 MIN_PERSONAL_RATINGS = 20
@@ -159,7 +159,7 @@ def personal_list_quality(
     )
     known = catalogue.select("item_id", F.lit(True).alias("known"))
     people = (
-        lookup(pairs, known, "item_id", "left")
+        salted_lookup(pairs, known, "item_id", "left", source=lists)
         .groupBy("user_id")
         .agg(
             F.count_if("rated").alias("rated_items"),

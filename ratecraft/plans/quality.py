@@ -103,23 +103,28 @@ FROM (VALUES ('rows_preserved', (SELECT count(*) FROM train), (SELECT count(*) F
 
 
 def check_rows_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether normalization keeps the number of rows."""
-    findings = check_normalization_preserves(spark, data_dir)
+    """Whether the join that normalizes usable ratings neither loses nor doubles a row."""
+    findings = checks.normalization_losses(history(spark, data_dir))
     return findings.where(F.col("check_name") == "rows_preserved")
 
 
-CHECK_ROWS_PRESERVED_SQL = f"""{CHECK_NORMALIZATION_PRESERVES_SQL}
-WHERE check_name = 'rows_preserved'"""
+NORMALIZED = "train JOIN (SELECT user_id, avg(rating) FROM train GROUP BY ALL) USING (user_id)"
+
+CHECK_ROWS_PRESERVED_SQL = f"""WITH {TRAIN}
+SELECT 'rows_preserved' AS check_name, *, observed = expected AS passed
+FROM (SELECT count(*) AS observed FROM {NORMALIZED}), (SELECT count(*) AS expected FROM train)"""
 
 
 def check_items_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether normalization keeps every item."""
-    findings = check_normalization_preserves(spark, data_dir)
+    """Whether the join that normalizes usable ratings keeps every item."""
+    findings = checks.normalization_losses(history(spark, data_dir))
     return findings.where(F.col("check_name") == "items_preserved")
 
 
-CHECK_ITEMS_PRESERVED_SQL = f"""{CHECK_NORMALIZATION_PRESERVES_SQL}
-WHERE check_name = 'items_preserved'"""
+CHECK_ITEMS_PRESERVED_SQL = f"""WITH {TRAIN}
+SELECT 'items_preserved' AS check_name, *, observed = expected AS passed
+FROM (SELECT count(DISTINCT item_id) AS observed FROM {NORMALIZED}),
+     (SELECT count(DISTINCT item_id) AS expected FROM train)"""
 
 
 def check_cold_item_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
