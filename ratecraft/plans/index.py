@@ -15,9 +15,20 @@ from ratecraft.plans import (
     recommendation,
     statistics,
     streams,
+    structure,
 )
 
-MODULES = (ingestion, quality, statistics, prediction, evaluation, recommendation, models, streams)
+MODULES = (
+    ingestion,
+    quality,
+    statistics,
+    prediction,
+    evaluation,
+    recommendation,
+    models,
+    structure,
+    streams,
+)
 
 
 @dataclass(frozen=True)
