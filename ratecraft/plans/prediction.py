@@ -137,4 +137,4 @@ PREDICT_BASELINE_SMOOTHED_SQL = f"{PREDICTIONS} WHERE method = 'smoothed'"
 
 
 def _without_cold_users(spark: SparkSession, scored: predictors.Scored) -> DataFrame:
-    return set_aside_cold_users(scored, output_folder(spark, "cold_user_rows"))
+    return set_aside_cold_users(scored, output_folder(spark, "scored_rows"))

@@ -46,11 +46,11 @@ class Versions:
         return self._folder.staging(f"version-{number:010d}")
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return the stored copy."""
     versions = Versions(rows.sparkSession, path)
     with versions.publishing() as staging:
-        rows.write.parquet(staging)
+        rows.write.parquet(staging, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(versions.latest())
 
 
