@@ -19,7 +19,7 @@ SYLLABLES = {
     "br": "bra stor glen wulf dre sch berg ung ä ß".split(),
     "ru": "ко ра ни ст во пр ли же мы ду".split(),
 }
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "12 34 !!", "no break \x1c \x00", "😀 𝒳 İß"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "12 34 !!", "no\u00a0break \x1c \x00", "😀 𝒳 İß"]
 
 
 def words_of(text: str | None) -> list[str]:

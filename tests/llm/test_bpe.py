@@ -44,7 +44,7 @@ def test_queue_gives_the_lowest_rank_first():
 
 def test_random_mixtures_of_awkward_characters(tokens):
     rng = random.Random(1)
-    parts = [*"aesAZ09 \n\t\r'.,@[`{é中😀²\x00\x1c\x7f\x85\xa0 ́", "  ", "'ll", "'s", "the"]
+    parts = [*"aesAZ09 \n\t\r'.,@[`{é中😀²\x00\x1c\x7f\x85\xa0\u2003\u0301", "  ", "'ll", "'s", "the"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)]
     assert_encodes_like_the_library([*texts, "<|endoftext|>"], tokens)
 
