@@ -107,10 +107,10 @@ def test_streams_predict_from_the_history_and_earlier_events(run):
 
 
 def test_a_line_that_starts_with_a_byte_order_mark_is_invalid_even_first_in_a_file(run):
-    lines = [(1, 1, "train", "﻿1\t2\t3"), (2, 1, "train", "4\t5\t1")]
+    lines = [(1, 1, "train", "\ufeff1\t2\t3"), (2, 1, "train", "4\t5\t1")]
     assert_same_rows(run("ratings_tsv_scan", rating_lines=lines), [("train", 4, 5, 1.0)])
     assert_same_rows(run("quarantine_rating_lines", rating_lines=lines).select("line_id"), [(1,)])
-    personal = [(1, "﻿7,Seven"), (2, "8,Eight")]
+    personal = [(1, "\ufeff7,Seven"), (2, "8,Eight")]
     assert_same_rows(run("personal_csv_scan", personal_lines=personal), [(8, "Eight", None)])
 
 
