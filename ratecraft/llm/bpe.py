@@ -21,6 +21,24 @@ from ratecraft.llm.rank_queue import MergeTable, merge_bytes
 
 # The pattern whose matches are the pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and numbers added after Unicode 16.0. The regex package knows them, but tiktoken splits
+# text by that version, in which they are symbols.
+LATER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+PINNED_PATTERN = "(?V1)" + regex.sub(
+    r"\\p\{[LN]\}", lambda category: f"[{category[0]}--[{LATER_CHARACTERS}]]", SPLIT_PATTERN
+)
 PLAIN_WORD = r"^ ?\p{L}+$"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 ENCODE_BYTES = 10 * 2**20
@@ -137,7 +155,7 @@ def _spans(texts: pa.Array) -> pa.Array:
 def _pre_tokens(spans: pa.Array) -> pa.Array:
     """The matches of the split pattern in each span. Most spans are one word, and so one match."""
     mixed = pc.invert(pc.match_substring_regex(spans, PLAIN_WORD)).to_numpy(zero_copy_only=False)
-    matches = map(regex.compile(SPLIT_PATTERN).findall, spans.filter(mixed).to_pylist())
+    matches = map(regex.compile(PINNED_PATTERN).findall, spans.filter(mixed).to_pylist())
     whole = pa.ListArray.from_arrays(np.arange(len(spans) + 1, dtype=np.int32), spans)
     choices = pa.concat_arrays([whole, pa.array(list(matches), whole.type)])
     return choices.take(np.where(mixed, len(spans) + mixed.cumsum() - 1, np.arange(len(spans))))

@@ -49,6 +49,19 @@ def test_random_mixtures_of_awkward_characters(tokens):
     assert_encodes_like_the_library([*texts, "<|endoftext|>"], tokens)
 
 
+def test_every_code_point_is_in_the_same_class_as_in_the_library():
+    """Any last byte merges with a letter, digit or dot, unless a pre-token ends between them."""
+    single = [bytes([byte]) for byte in range(256)]
+    tokens = single + [byte + after for byte in single for after in (b"a", b"1", b".")]
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    pages = [characters[start : start + 4096] for start in range(0, len(characters), 4096)]
+    table, library = MergeTable.of(tokens), library_encoder(tokens)
+    for page in pages:
+        texts = [after.join(page) + after for after in "a1."]
+        agree = bpe.encode_texts(pa.array(texts), table).to_pylist() == list(map(library, texts))
+        assert agree, f"from U+{ord(page[0]):04X}"
+
+
 def test_very_long_pre_tokens(tokens):
     texts = ["a" * 200_001, " " * 50_000 + "x", prose(1, 30_000).replace(" ", ""), "=-" * 40_000]
     assert_encodes_like_the_library(texts, tokens)
