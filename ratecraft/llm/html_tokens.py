@@ -45,12 +45,15 @@ IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark furniture, a header, or the article's own parts.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe topbar "
-    "widget".split()
+    "ad ads banner byline complementary consent contentinfo copyright dialog disclaimer foot gdpr "
+    "login masthead menu modal nav navbar navigation notice pager pagination popup promo related "
+    "replies reply respond share sharing side signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
+# These mark furniture even when run together with other words, as in "commentlist".
+FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar")
+# Classes that tell an element's subject or neighbours rather than what it is, as "tag-cookies".
+DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*+")
 HEADER_WORDS = frozenset(["head", "header"])
 ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 MENU_LINKS = 3
@@ -74,7 +77,7 @@ class Element:
 
     def kind(self, page_words: int) -> str:
         """How the element's tags are weighed."""
-        # A form, or a class such as "with-sidebar", may also wrap the article itself.
+        # A form, or a class such as "sidebar-layout", may also wrap the article itself.
         wraps_article = self.has_title and 3 * self.words >= page_words
         only_links = self.links >= MENU_LINKS and not self.has_prose
         is_menu = only_links and self.name in ("ul", "ol", "div", "td")
@@ -142,6 +145,13 @@ def tokenize(source: str) -> Page:
     return page
 
 
+def _hints(name: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which an element names itself. A heading's id only repeats its text."""
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    names = DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in keys))
+    return frozenset(map(str.lower, NAME_PART.findall(names)))
+
+
 class _Tree:
     """A page's text runs and balanced tags in ``events``, with missing end tags supplied."""
 
@@ -201,9 +211,9 @@ class _Tree:
                 element.landmark = max(element.landmark, 1)
             # In program listings, classes such as "comment" only choose colours.
             if not self._open["pre"] and not self._open["code"]:
-                names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-                hints = frozenset(map(str.lower, NAME_PART.findall(names)))
-        element.suspect = name == "form" or not hints.isdisjoint(FURNITURE_WORDS)
+                hints = _hints(name, values)
+        named = hints & FURNITURE_WORDS or any(map(FURNITURE_STEM.search, hints))
+        element.suspect = name == "form" or bool(named)
         if name == "header" or (hints & HEADER_WORDS and name not in HEADINGS):
             of_article = self._open["article"] or self._open["main"] or hints & ARTICLE_WORDS
             element.furniture |= not of_article

@@ -28,6 +28,12 @@ LAYOUTS = {
     "interrupted": "<article><header><h1>{}</h1></header><div><p>{}</p></div>"
     "<div class=ad>Buy</div><script>'</p>'</script>"
     "<p>{}<form>Mail <input></form><p>{}</article>".format(*BLOCKS),
+    "wrapped": f"<div class=sidebar-layout><div>{BODY}</div><div class=sidebar>{REPLY}</div></div>",
+    "tagged": "<article class='post tag-cookies has-comments'>"
+    f"{BODY.replace('h1>', 'h2>')}</article>",
+    "anchored": f"<article>{BODY.replace('<h1>', '<h1 id=related-side-effects>')}</article>",
+    "run together": f"<article><div id=cookiebar>{prose(8, 20)}</div>{BODY}"
+    f"<ol class=commentlist><li>{REPLY}</ol></article>",
 }
 
 
