@@ -5,6 +5,7 @@ That needs atomic folder renames and one writer per table. Nothing is ever delet
 folders stay for readers that still use them.
 """
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -21,6 +22,8 @@ MAX_SOUGHT_KEYS = 256
 # Files are cut at multiples of 2**HASH_RANGE_BITS in the hash of the index.
 HASH_RANGE_BITS = 18
 INDEX_SALTS = 16
+# A logged row is copied at most this often.
+MERGE_LEVELS = 3
 
 
 class Versions:
@@ -83,6 +86,46 @@ class AppendTable:
         return read_folders(self._spark, paths, self._schema)
 
 
+class BatchLog(AppendTable):
+    """An ``AppendTable`` whose batches are numbered from 0, and merged as they pile up.
+
+    Every ``fan_in`` batches are copied into one folder, every ``fan_in`` of those into a larger
+    one, and so on. Folder names follow from the numbers, so a read never lists the table, and
+    opens few folders however long a stream has run. The copies are hidden from plain readers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 32) -> None:
+        super().__init__(spark, path, schema)
+        self._run_sizes = [fan_in**level for level in range(MERGE_LEVELS, -1, -1)]
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Append ``rows`` unless the batch is there already, and return the batch as stored."""
+        if batch != 0 and batch - 1 not in self:
+            raise ValueError(f"{self._folder.path} lacks the batch before {batch}")
+        stored, end = super().write(batch, rows), batch + 1
+        size = next(size for size in self._run_sizes if end % size == 0)
+        if (name := _run_name(end - size, size)) not in self._folder:
+            with self._folder.staging(name) as staging:
+                self._read_between(end - size, end).write.parquet(f"{staging}/rows")
+        return stored
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read_between(0, math.inf)
+
+    def _read_between(self, first: int, end: float) -> DataFrame:
+        paths = []
+        while size := self._longest_run(first, end):
+            path = self._folder / _run_name(first, size)
+            paths.append(path if size == 1 else f"{path}/rows")
+            first += size
+        return read_folders(self._spark, paths, self._schema)
+
+    def _longest_run(self, first: int, end: float) -> int:
+        fitting = (size for size in self._run_sizes if first % size == 0 and first + size <= end)
+        return next((size for size in fitting if _run_name(first, size) in self._folder), 0)
+
+
 class KeyedTable:
     """A table with one row per key, updated by batches with rising numbers.
 
@@ -198,5 +241,9 @@ def _hash_among(hashes: Sequence[int]) -> str:
     return f"({below} AND {_hash_among(low)} OR NOT {below} AND {_hash_among(high)})"
 
 
+def _run_name(first: int, size: int) -> str:
+    return f"batch={first}" if size == 1 else f"_merged-{first}-{first + size - 1}"
+
+
 def _number(name: str) -> int:
     return int(name.rpartition("-")[2])

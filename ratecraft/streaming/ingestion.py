@@ -10,7 +10,7 @@ from ratecraft.operators.screening import (
     rating_changes,
     text_of_invalid_only,
 )
-from ratecraft.sources.stores import AppendTable, KeyedTable
+from ratecraft.sources.stores import BatchLog, KeyedTable
 from ratecraft.sources.tables import RATING_SCHEMA
 from ratecraft.streaming.base import TALLY_SCHEMA, StreamJob, add_to_stored, as_tallies
 
@@ -25,10 +25,10 @@ class RatingFileStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        parsed = AppendTable(spark, f"{folder}/parsed", f"{RATING_SCHEMA}, {REJECTED_SCHEMA}")
+        parsed = BatchLog(spark, f"{folder}/parsed", f"{RATING_SCHEMA}, {REJECTED_SCHEMA}")
         super().__init__(spark, folder, parsed)
-        self.ratings = AppendTable(spark, f"{folder}/ratings", RATING_SCHEMA)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", REJECTED_SCHEMA)
+        self.ratings = BatchLog(spark, f"{folder}/ratings", RATING_SCHEMA)
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", REJECTED_SCHEMA)
         self._means = _mean_table(spark, f"{folder}/user_means", "user_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ratecraft.functions.comparison import TIE_DECIMALS, is_close
 from ratecraft.functions.methods import PLAIN_METHODS, abs_error, row_per_method
 from ratecraft.operators.baseline import BaselineModel
 from ratecraft.operators.statistics import DEFAULT_THRESHOLD
-from ratecraft.sources.stores import AppendTable, KeyedTable
+from ratecraft.sources.stores import BatchLog, KeyedTable
 from ratecraft.streaming.base import (
     EVENT_SCHEMA,
     TALLY_SCHEMA,
@@ -38,7 +38,7 @@ class DailyStatisticsStream(RateEventJob):
         delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
         self._is_late = delay > lateness // timedelta(microseconds=1)
         self._threshold = threshold
-        self.late_events = AppendTable(spark, f"{folder}/late_events", EVENT_SCHEMA)
+        self.late_events = BatchLog(spark, f"{folder}/late_events", EVENT_SCHEMA)
         self._tallies = KeyedTable(
             spark,
             f"{folder}/user_tallies",

@@ -9,7 +9,7 @@ import pytest
 
 from ratecraft.sources.files import Folder
 from ratecraft.sources.scratch import materialize, shared_folder, short_lived_intermediates
-from ratecraft.sources.stores import AppendTable, KeyedTable, publish, read_published
+from ratecraft.sources.stores import AppendTable, BatchLog, KeyedTable, publish, read_published
 from tests.support import SimulatedStop, frame, rows_of
 
 SCHEMA = "id bigint, value string"
@@ -45,6 +45,25 @@ def test_an_append_counts_once(spark, tmp_path, stop_before_commit):
     assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
+def test_a_log_reads_few_folders_and_each_row_once(spark, tmp_path, stop_before_commit):
+    log = BatchLog(spark, str(tmp_path), SCHEMA, fan_in=2)
+    rows = [(number, "a") for number in range(11)]
+    assert log.read().isEmpty()
+    for number, row in enumerate(rows):
+        if number == 3:
+            stop_before_commit("_merged")
+            with pytest.raises(SimulatedStop):
+                log.write(number, frame(spark, [row], SCHEMA))
+            assert rows_of(log.read()) == rows[:4]
+        assert rows_of(log.write(number, frame(spark, [row], SCHEMA))) == [row]
+
+    assert rows_of(log.write(5, frame(spark, [(5, "again")], SCHEMA))) == [rows[5]]
+    assert rows_of(log.read()) == rows == rows_of(spark.read.parquet(str(tmp_path)).drop("batch"))
+    assert len({Path(path).parent for path in log.read().inputFiles()}) == 3
+    with pytest.raises(ValueError, match="before 12"):
+        log.write(12, frame(spark, [], SCHEMA))
+
+
 def test_keyed_table_keeps_the_newest_rows_across_compactions(spark, tmp_path, stop_before_commit):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], compact_after=2)
     batches = [[(1, "a"), (2, "b")], [(1, None)], [(3, "c")], [(2, "d")], [], [(1, "e")]]
