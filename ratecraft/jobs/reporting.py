@@ -7,6 +7,7 @@ and can write a JSON report. In ``strict`` mode any such finding stops the job i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.concurrency import side_by_side
 from ratecraft.errors import DataQualityError
 from ratecraft.functions.methods import ALL_METHODS, FEATURES
 from ratecraft.functions.scale import DEFAULT_SMOOTHING
@@ -62,8 +63,11 @@ def report_errors(
     """
     train_checks = LineChecks(expected_train_lines, _below(rejects_path, "train_lines"), strict)
     test_checks = LineChecks(expected_test_lines, _below(rejects_path, "test_lines"), strict)
-    train = read_ratings(spark, train_path, train_checks)
-    test = read_ratings(spark, test_path, test_checks)
+    train, test = side_by_side(
+        spark,
+        lambda: read_ratings(spark, train_path, train_checks),
+        lambda: read_ratings(spark, test_path, test_checks),
+    )
 
     features = BaselineModel.fit(train).features(test, smoothing, keep_cold_users=True)
     scored = Scored.of(test, features, *FEATURES, strict=strict)
@@ -94,13 +98,17 @@ def report_recommendations(
 
     A person who rated nothing gets no recommendations, which stops the job in strict mode.
     """
-    checks = LineChecks(expected_personal_lines, _below(rejects_path, "personal_lines"), strict)
-    personal = read_personal_list(spark, personal_path, checks)
+    own_checks = LineChecks(expected_personal_lines, _below(rejects_path, "personal_lines"), strict)
+    checks = LineChecks(expected_rating_lines, _below(rejects_path, "rating_lines"), strict)
+    personal, ratings = side_by_side(
+        spark,
+        lambda: read_personal_list(spark, personal_path, own_checks),
+        lambda: read_ratings(spark, ratings_path, checks),
+    )
     if strict and personal.where(F.col("rating").isNotNull()).isEmpty():
         raise DataQualityError(f"{personal_path} has no rated movie")
 
-    checks = LineChecks(expected_rating_lines, _below(rejects_path, "rating_lines"), strict)
-    best = recommend_for_person(read_ratings(spark, ratings_path, checks), personal, k)
+    best = recommend_for_person(ratings, personal, k)
     if report_path:
         best = materialize(best)
         reports.write_report(reports.recommendation_document(best), report_path)

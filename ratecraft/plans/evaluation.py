@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.concurrency import side_by_side
 from ratecraft.functions.methods import PLAIN_METHODS
 from ratecraft.jobs.reporting import report_errors
 from ratecraft.operators import evaluation, tuning, validation
@@ -53,8 +54,11 @@ def evaluate_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five methods' mean absolute errors, from training and test files to a report."""
     out = output_folder(spark, "evaluate_predictors")
     lines = read_table(spark, data_dir, "rating_lines")
-    train_lines = restore_lines(lines.where(F.col("folder") == "train"), f"{out}/train")
-    test_lines = restore_lines(lines.where(F.col("folder") == "test"), f"{out}/test")
+    train_lines, test_lines = side_by_side(
+        spark,
+        lambda: restore_lines(lines.where(F.col("folder") == "train"), f"{out}/train"),
+        lambda: restore_lines(lines.where(F.col("folder") == "test"), f"{out}/test"),
+    )
     return report_errors(
         spark,
         f"{out}/train",

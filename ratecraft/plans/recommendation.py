@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecraft.concurrency import side_by_side
 from ratecraft.functions.scale import DEFAULT_SMOOTHING
 from ratecraft.jobs import serving
 from ratecraft.jobs.reporting import report_recommendations
@@ -45,8 +46,11 @@ top_five AS (
 def recommend_personal(spark: SparkSession, data_dir: str) -> DataFrame:
     """One new person's five best unrated titles, from rating and list files to a report."""
     out = output_folder(spark, "recommend_personal")
-    rating_lines = restore_lines(read_table(spark, data_dir, "rating_lines"), f"{out}/ratings")
-    personal_lines = restore_lines(read_table(spark, data_dir, "personal_lines"), f"{out}/personal")
+    rating_lines, personal_lines = side_by_side(
+        spark,
+        lambda: restore_lines(read_table(spark, data_dir, "rating_lines"), f"{out}/ratings"),
+        lambda: restore_lines(read_table(spark, data_dir, "personal_lines"), f"{out}/personal"),
+    )
     return report_recommendations(
         spark,
         f"{out}/ratings",
