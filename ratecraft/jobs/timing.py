@@ -25,7 +25,7 @@ def time_methods(
     """Fit and score with each method several times, and return rows for the ``timings`` table."""
     methods = {
         "global": lambda: predict_global_mean(train, test),
-        "user": lambda: predict_user_mean(BaselineModel.fit(train), test).rows,
+        "user": lambda: predict_user_mean(train, test).rows,
         "item": lambda: predict_item_mean(train, test),
         "baseline": lambda: predict_baseline(BaselineModel.fit(train), test).rows,
         "smoothed": lambda: predict_baseline(BaselineModel.fit(train), test, smoothing).rows,

@@ -66,9 +66,9 @@ def predict_item_mean(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def predict_user_mean(model: BaselineModel, test: DataFrame, strict: bool = False) -> Scored:
+def predict_user_mean(train: DataFrame, test: DataFrame, strict: bool = False) -> Scored:
     """Add the user's mean to the rows of trained users as their ``prediction``."""
-    rows = salted_lookup(test, model.users, "user_id", "left")
+    rows = salted_lookup(test, user_statistics(train), "user_id", "left")
     return Scored.of(test, rows, prediction("user").alias("prediction"), strict=strict)
 
 

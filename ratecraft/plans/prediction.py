@@ -109,7 +109,7 @@ FROM test LEFT JOIN items USING (item_id), totals"""
 
 def predict_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test ratings of trained users, predicted with the user's mean."""
-    scored = predictors.predict_user_mean(baseline(spark, data_dir), held_out(spark, data_dir))
+    scored = predictors.predict_user_mean(history(spark, data_dir), held_out(spark, data_dir))
     return _without_cold_users(spark, scored)
 
 

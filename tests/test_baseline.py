@@ -63,8 +63,8 @@ def test_global_and_item_means_also_serve_cold_users(train, held_out):
     assert_same_rows(predictors.predict_item_mean(train, held_out), by_item)
 
 
-def test_user_mean(model, held_out):
-    scored = predictors.predict_user_mean(model, held_out)
+def test_user_mean(train, held_out):
+    scored = predictors.predict_user_mean(train, held_out)
     assert_same_rows(scored.rows, with_predictions([3.0, 4.0, 2.0, 3.5, 2.0]))
     assert_same_rows(scored.cold_user_rows, COLD_USER_ROWS)
 
@@ -91,10 +91,11 @@ def test_errors_of_all_methods(model, held_out):
     "score",
     [predictors.predict_user_mean, predictors.predict_baseline, predictors.baseline_features],
 )
-def test_strict_mode_stops_on_a_cold_user_even_with_a_cold_item(spark, model, score):
-    assert score(model, frame(spark, TINY_TEST), strict=True).rows.count() == len(TINY_TEST)
+def test_strict_mode_stops_on_a_cold_user_even_with_a_cold_item(spark, train, model, score):
+    known = train if score is predictors.predict_user_mean else model
+    assert score(known, frame(spark, TINY_TEST), strict=True).rows.count() == len(TINY_TEST)
     with pytest.raises(DataQualityError, match="user 9"):
-        score(model, frame(spark, [*TINY_TEST, (9, 99, 4.0)]), strict=True)
+        score(known, frame(spark, [*TINY_TEST, (9, 99, 4.0)]), strict=True)
 
 
 def test_adding_ratings_equals_a_full_refit(spark):
