@@ -67,6 +67,7 @@ class Totals:
     ratings: int
     rating_sum: float
     users: int
+    most_by_one_user: int = 0
 
     @property
     def mean(self) -> float | None:
@@ -85,8 +86,12 @@ class BaselineModel:
     @classmethod
     def fit(cls, train: DataFrame) -> "BaselineModel":
         """Fit in two scans: one now, for users and totals, and one when the items are used."""
-        users, totals, hot_users = _store_users(user_statistics(train))
-        return cls(totals, users, item_statistics(train, users, hot_users))
+        users, totals = _store_users(user_statistics(train))
+        return cls(totals, users, item_statistics(train, users, _hot_users(users, totals)))
+
+    def hot_users(self) -> HotKeys:
+        """The users to salt in a join on the training set, known without scanning it again."""
+        return _hot_users(self.users, self.totals)
 
     def materialized(self) -> "BaselineModel":
         """The same model with its items computed, for use in more than one plan."""
@@ -103,7 +108,7 @@ class BaselineModel:
         before = materialize(theirs.select(RATING_COLUMNS))
         after = before.unionByName(added.select(RATING_COLUMNS))
         unmoved = self.users.join(raters, "user_id", "left_anti")
-        users, totals, _ = _store_users(unmoved.unionByName(user_statistics(after)))
+        users, totals = _store_users(unmoved.unionByName(user_statistics(after)))
 
         sums = ["item_ratings", "item_sum", "deviation_sum"]
         withdrawn = item_statistics(before, self.users).withColumns({c: -F.col(c) for c in sums})
@@ -189,14 +194,17 @@ def deviation_changes(old: BaselineModel, new: BaselineModel) -> DataFrame:
     return both.select("item_id", gained.alias("added_ratings"), "old_deviation", "new_deviation")
 
 
-def _store_users(users: DataFrame) -> tuple[DataFrame, Totals, HotKeys]:
+def _store_users(users: DataFrame) -> tuple[DataFrame, Totals]:
     stored, measured = materialize_and_measure(
         users,
         ratings=F.coalesce(F.sum("user_ratings"), F.lit(0)),
         rating_sum=F.coalesce(F.sum("user_sum"), F.lit(0.0)),
         users=F.count("*"),
-        largest=F.coalesce(F.max("user_ratings"), F.lit(0)),
+        most_by_one_user=F.coalesce(F.max("user_ratings"), F.lit(0)),
     )
-    totals = Totals(measured["ratings"], measured["rating_sum"], measured["users"])
-    counts = stored.select("user_id", "user_ratings")
-    return stored, totals, HotKeys.from_counts(counts, totals.ratings, measured["largest"])
+    return stored, Totals(**measured)
+
+
+def _hot_users(users: DataFrame, totals: Totals) -> HotKeys:
+    counts = users.select("user_id", "user_ratings")
+    return HotKeys.from_counts(counts, totals.ratings, totals.most_by_one_user)

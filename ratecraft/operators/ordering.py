@@ -1,6 +1,8 @@
 """Ranks and running totals within groups of any size."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,34 @@ def top_k(
     return best.select("row.*", (F.col("place") + 1).alias("rank")).drop(*keys)
 
 
+def with_positions(
+    rows: DataFrame, group: str, groups: int, order: Sequence[Column | str]
+) -> tuple[DataFrame, list[int]]:
+    """Store the rows with their ``position`` from 0 in their group, and give each group's size.
+
+    ``group`` holds a number below ``groups``, which are few. The rows are shuffled once, into
+    sorted slices, and only a count per slice and group is collected. ``order`` must be as for
+    ``preceding_totals``.
+    """
+    in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    # Spark numbers a partition's rows in the lower 33 bits of these ids.
+    place = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
+    sliced = materialize(in_order.withColumns(place))
+
+    slice_sizes, group_sizes = Counter(), Counter()
+    for number, member, size in sliced.groupBy("_slice", group).count().collect():
+        slice_sizes[number] += size
+        group_sizes[member] += size
+
+    def rows_before(column: str, sizes: Counter) -> Column:
+        starts = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=0)
+        return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(column)]
+
+    position = rows_before("_slice", slice_sizes) + F.col("_row") - rows_before(group, group_sizes)
+    placed = sliced.select(*rows.columns, position.alias("position"))
+    return placed, [group_sizes[number] for number in range(groups)]
+
+
 def preceding_totals(
     rows: DataFrame, group: str, order: Sequence[Column | str], **totals: Column
 ) -> DataFrame:

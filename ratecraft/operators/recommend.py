@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.concurrency import side_by_side
 from ratecraft.functions.comparison import TIE_WIDTH
 from ratecraft.functions.methods import prediction
 from ratecraft.functions.scale import MAX_RATING, MIN_RATING, denormalize
@@ -83,20 +84,18 @@ class BaselineRecommender:
         # The prediction rises at least this fast with the merit on the user's shelf.
         slope = F.when(room > 0, room).otherwise(MAX_RATING - MIN_RATING)
 
-        def readers(shelf: Column, excluded: Column | int) -> DataFrame:
+        def reading(shelf: Column, excluded: Column | int) -> Column:
             depth = (F.lit(k) + excluded).cast("bigint")
-            return users.select("user_id", mean, shelf.alias("shelf"), depth.alias("depth"))
+            return F.struct(shelf.alias("shelf"), depth.alias("depth"))
 
         def score(merit: Column) -> Column:
             return F.coalesce(denormalize(merit, mean), self._global_mean)
 
-        of_trained = readers(own_shelf, F.col("user_ratings"))
-        spans = (
-            self._shelves.spans(of_trained)
-            .unionByName(self._shelves.tied_spans(of_trained, score, 2 * TIE_WIDTH / slope))
-            .unionByName(self._shelves.spans(readers(F.lit(UNTRAINED), unfitted_ratings)))
-        )
-        scored = self._shelves.unrated(spans, rated).withColumn("prediction", score(F.col("merit")))
+        of_trained = reading(own_shelf, F.col("user_ratings"))
+        of_untrained = reading(F.lit(UNTRAINED), unfitted_ratings)
+        readers = users.select("user_id", mean, F.inline(F.array(of_trained, of_untrained)))
+        unrated = self._shelves.unrated(readers, rated, score, reach=2 * TIE_WIDTH / slope)
+        scored = unrated.withColumn("prediction", score(F.col("merit")))
         best = top_k(scored, "prediction", k, per=["user_id"])
         return best.select("user_id", "rank", *self._item, "prediction", mean)
 
@@ -124,9 +123,14 @@ def recommend_with_shared_fit(
     train = add_personal_ratings(ratings, lists)
     model = BaselineModel.fit(train)
     listed = lists.select("user_id").distinct()
-    newcomers = materialize(model.users.join(listed, "user_id", "left_semi"))
-    rated = salted_lookup(train.select(PAIR), newcomers.select("user_id"), "user_id", "left_semi")
-    return BaselineRecommender(model, catalogue, carry=carry).recommend(newcomers, rated, k)
+    recommender, newcomers = side_by_side(
+        train.sparkSession,
+        lambda: BaselineRecommender(model, catalogue, carry=carry),
+        lambda: materialize(model.users.join(listed, "user_id", "left_semi")),
+    )
+    served = newcomers.select("user_id")
+    rated = salted_lookup(train.select(PAIR), served, "user_id", "left_semi", model.hot_users())
+    return recommender.recommend(newcomers, rated, k)
 
 
 def recommend_with_own_fits(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ratecraft.operators.baseline import BaselineModel, normalized_ratings, user_statistics
 from ratecraft.operators.graph import RatingGraph
 from ratecraft.operators.joins import expand_range, lookup, salted_lookup, tiled_join
-from ratecraft.operators.ordering import preceding_totals, top_k
-from ratecraft.plans import prediction, statistics
+from ratecraft.operators.ordering import preceding_totals, top_k, with_positions
+from ratecraft.plans import prediction, recommendation, statistics
 from tests.brute_force import grouped
 from tests.support import NO_BROADCAST, NO_COALESCING, assert_same_rows, frame, plan_of, rows_of
 
@@ -69,11 +69,19 @@ def test_identical_rows_are_spread_however_small_their_files(spark, configure, t
     assert "_salt" in plan_of(BaselineModel.fit(stored).items)
 
 
-def test_the_baseline_prediction_takes_few_jobs(spark, data_dir):
-    spark.sparkContext.setJobGroup("counted", "")
-    prediction.predict_baseline(spark, data_dir).collect()
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        (prediction.predict_user_mean, 6),
+        (prediction.predict_baseline, 11),
+        (recommendation.recommend_for_users, 34),
+    ],
+)
+def test_headline_queries_take_few_jobs(spark, data_dir, query, most):
+    spark.sparkContext.setJobGroup(query.__name__, "")
+    query(spark, data_dir).collect()
     spark.sparkContext.setJobGroup("", "")
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted")) <= 11
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__)) <= most
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -147,6 +155,17 @@ def test_running_totals_carry_over_slice_bounds(spark, configure):
     assert_same_rows(preceding_totals(table, "group", ["n"], total=F.col("value")), expected)
 
 
+def test_positions_carry_over_slice_bounds_and_empty_groups(spark, configure):
+    configure({**MANY_PARTITIONS, **NO_COALESCING})
+    rng = random.Random(1)
+    rows = [(rng.choice([1, 1, 1, 2, 4]), n) for n in range(500)]
+    members = grouped(rows)
+    table = frame(spark, rng.sample(rows, len(rows)), "group int, n long")
+    placed, sizes = with_positions(table, "group", 6, ["n"])
+    assert_same_rows(placed, [(group, n, members[group].index(n)) for group, n in rows])
+    assert sizes == [len(members.get(group, ())) for group in range(6)]
+
+
 def test_top_k_cuts_groups_down_before_the_shuffle(skewed):
     per_user = plan_of(top_k(skewed, "rating", per=["user_id"]))
     assert per_user.index("Exchange") < per_user.index("Partial")
