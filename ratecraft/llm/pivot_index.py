@@ -5,9 +5,10 @@ and sorted on that key. The vectors of one pivot in one partition form a *zone*,
 is stored as a sequence of thinner *annuli*. By the triangle inequality no vector of an annulus is
 closer to a query than the difference of their distances to the pivot, which bounds its score.
 
-A query first searches its most promising zone. The k-th score found there is a floor: blocks of
-queries then travel only to zones whose bound reaches it, and there open annuli only while theirs
-does. How much this saves depends on how clustered the vectors are; the result never does.
+A query first searches its most promising zone, its *home*. The k-th score found there is a floor:
+blocks of queries then travel only to zones whose bound reaches it, and there open annuli only while
+theirs does. A block holds queries with the same home, so it goes to few zones and goes there full.
+How much this saves depends on how clustered the vectors are; the result never does.
 """
 
 import math
@@ -53,6 +54,14 @@ class Zones(NamedTuple):
     def pivot_of(self, zone: np.ndarray | int) -> np.ndarray:
         return self.pivots[zone % len(self.pivots)]
 
+    def homes(self, queries: pa.Array) -> np.ndarray:
+        """For each query, the innermost zone of the pivot that scores best."""
+        if not len(self.zone):
+            return np.zeros(len(queries), np.int64)
+        innermost = self.zone[np.unique(self.zone % len(self.pivots), return_index=True)[1]]
+        scores = to_matrix(queries, self.pivots.shape[1]) @ self.pivot_of(innermost).T
+        return innermost[scores.argmax(axis=1)]
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -102,26 +111,36 @@ class PivotIndex:
         Ties go to the smaller ``vec_id``. A repeated query is answered once, a repeated vector
         may be found once per row, and scores beyond 64 bits stop at that range's ends.
         """
+        zones = self.zones
+
+        def homes(vectors: pa.Array) -> pa.Array:
+            return pa.array(zones.value.homes(vectors))
+
         queries = _complete(queries).groupBy(F.col("vec_id").alias("query_id"))
+        queries = queries.agg(F.max("vector").alias("vector"))
         queries, size = materialize_and_measure(
-            queries.agg(F.max("vector").alias("vector")), count=F.count("*")
+            queries.withColumn("home", F.arrow_udf(homes, "long")("vector")), count=F.count("*")
         )
-        blocks = size["count"] // QUERY_BLOCK_ROWS + 1
+        tasks = size["count"] // QUERY_BLOCK_ROWS + 1
 
-        unbounded = queries.withColumn("floor", F.lit(LOWEST)).repartition(blocks)
-        first = materialize(_best(self._visit(unbounded, k, skip_own_id, first_zone=True), k))
+        to_home = self._send(queries.withColumn("floor", F.lit(LOWEST)), tasks, home=True)
+        first = materialize(_best(self._visit(to_home, k, skip_own_id), k))
         floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        bounded = queries.join(floors, "query_id", "left").repartition(blocks)
+        bounded = queries.join(floors, "query_id", "left")
         bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
-        others = self._visit(bounded, k, skip_own_id, first_zone=False)
+        others = self._visit(self._send(bounded, tasks, home=False), k, skip_own_id)
         return _best(others.unionByName(first.drop("rank")), k)
 
-    def _visit(self, queries: DataFrame, k: int, skip_own_id: bool, first_zone: bool) -> DataFrame:
-        zones = self.zones
-        blocks = queries.mapInArrow(
-            lambda rows: _route(rows, zones.value, first_zone),
+    def _send(self, queries: DataFrame, tasks: int, home: bool) -> DataFrame:
+        zones, order = self.zones, ["home", "query_id"]
+        clustered = queries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        return clustered.mapInArrow(
+            lambda rows: _route(rows, zones.value, home),
             "zone bigint, query_ids binary, floors binary, queries binary",
         )
+
+    def _visit(self, blocks: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+        zones = self.zones
         # Spark cannot see how routing has multiplied the queries, and must not broadcast them.
         return blocks.join(self.segments.hint("merge"), "zone").mapInArrow(
             lambda rows: _search_segments(rows, zones.value, k, skip_own_id),
@@ -211,20 +230,16 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _route(
-    batches: Iterator[pa.RecordBatch], zones: Zones, first_zone: bool
-) -> Iterator[pa.RecordBatch]:
-    """Address queries to the zone whose pivot scores best, or to all others above the floor."""
+def _route(batches: Iterator[pa.RecordBatch], zones: Zones, home: bool) -> Iterator[pa.RecordBatch]:
+    """Address queries to their home, or to all other zones whose bound reaches their floor."""
     for block in _blocks(batches, QUERY_BLOCK_ROWS):
         if not len(zones.zone):
             continue
         ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
         queries = to_matrix(block["vector"], zones.pivots.shape[1])
-        pivots = zones.pivot_of(zones.zone)
-        # Exact arithmetic, so that both visits agree on which zone comes first.
-        first = _scores(queries, pivots.round().astype(np.int64)).argmax(axis=1)
-        wanted = first[:, None] == np.arange(len(pivots))
-        if not first_zone:
+        wanted = block["home"].to_numpy()[:, None] == zones.zone
+        if not home:
+            pivots = zones.pivot_of(zones.zone)
             bounds = score_bounds(queries, pivots, zones.inner, zones.outer, zones.longest)
             wanted = ~wanted & (bounds >= floors[:, None])
         for zone, chosen in zip(zones.zone, wanted.T):
@@ -243,6 +258,9 @@ def _search_segments(
             for name in ("query_ids", "floors", "queries", "ids", "vectors")
         )
         queries, vectors = queries.reshape(len(query_ids), -1), vectors.reshape(len(ids), -1)
+        # Ties go to smaller ids, and just one of those can be the query's own.
+        can_rank = _earlier_copies(ids, vectors) <= k
+        ids, vectors = ids[can_rank], vectors[can_rank]
         pivot = zones.pivot_of(pair["zone"][0].as_py())[None]
         starts = np.arange(0, len(ids), ANNULUS_ROWS)
         radii = np.linalg.norm(vectors - pivot, axis=1)
@@ -268,6 +286,13 @@ def _search_segments(
         yield pa.record_batch([query_ids[found[0]], *found[1:]], ["query_id", "vec_id", "score"])
 
 
+def _earlier_copies(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many smaller ids come right before it with the same vector."""
+    continues = (vectors[1:] == vectors[:-1]).all(axis=1) & (ids[1:] >= ids[:-1])
+    ids_so_far = run_starts(ids).cumsum()
+    return ids_so_far - np.maximum.accumulate(np.where(np.append(False, continues), 0, ids_so_far))
+
+
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products: in doubles while no sum can be rounded, otherwise in integers."""
     left, right = queries.astype(float), vectors.astype(float)
