@@ -37,6 +37,8 @@ FEISTEL_ROUNDS = 8
 # The stream is laid out in runs of documents, whose lengths are summed in one task and broadcast.
 RUN_DOCS = 64
 MAX_RUNS = 2**20
+# Beyond this many shards in a wave, each task writes several.
+MAX_WAVE_TASKS = 2**15
 INDEX_SCHEMA = pa.schema(
     {
         "slot": pa.int64(),
@@ -211,9 +213,11 @@ def _pieces(docs: DataFrame, layout: Layout) -> DataFrame:
 def _write_wave(pieces: DataFrame, shards: range, uri: str, layout: Layout) -> DataFrame:
     """The index of some shards. Computing it writes them, one range of slots per partition."""
     shard = F.expr(f"slot div {layout.sequences_per_shard}")
+    per_task = -(-len(shards) // MAX_WAVE_TASKS)
+    task = F.floor((shard - shards[0]) / per_task).cast("int")
     return (
         pieces.where(shard.between(shards[0], shards[-1]))
-        .repartitionById(len(shards), (shard - shards[0]).cast("int"))
+        .repartitionById(len(shards[::per_task]), task)
         .sortWithinPartitions("slot", "start")
         .select(shard.alias("shard"), "slot", "sequence", "doc_id", "data")
         .mapInArrow(lambda rows: _write_files(rows, uri, layout), from_arrow_schema(INDEX_SCHEMA))
