@@ -32,18 +32,24 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def bounded_sample(
-    rows: DataFrame, keys: Sequence[str], size: int, balance: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    size: int,
+    balance: str | None = None,
+    max_classes: int = 256,
 ) -> DataFrame:
     """The rows of at most ``size`` keys, chosen by hash and so whatever the partitioning.
 
-    ``balance`` names a non-null column of few values, which then get equal shares as far as
-    their rows last. Any beginning of the sample in the added ``SAMPLE_ORDER`` is such a sample too.
+    ``balance`` names a non-null column. Its ``max_classes`` commonest values then share the sample
+    equally, as far as their rows last. Any beginning of the sample in the added ``SAMPLE_ORDER``
+    is such a sample too.
     """
     if balance is None:
         population = F.lit(rows.count())
     else:
         population = F.lit(0)
-        if counts := rows.groupBy(balance).count().collect():
+        classes = rows.groupBy(balance).count().orderBy(F.desc("count"), balance)
+        if counts := classes.take(max_classes):
             by_value = F.create_map(*(F.lit(field) for row in counts for field in row))
             population = by_value[F.col(balance)]
     ordered = rows.withColumn(SAMPLE_ORDER, uniform(F.lit("sample"), *keys) * population)

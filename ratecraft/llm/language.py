@@ -27,6 +27,7 @@ LONGEST_GRAM = 4
 # An n-gram is hashed to this many bits; the rest of a 32-bit key numbers the texts of a slice.
 GRAM_BITS = 18
 GRAMS = 2**GRAM_BITS
+LANGUAGES_PER_PRODUCT = 8
 GOLDEN_32 = np.uint32(0x9E3779B1)
 ASCII_NON_LETTERS_TO_SPACE = bytes(
     code if code > 0x7F or chr(code).isalpha() else 0x20 for code in range(256)
@@ -59,8 +60,10 @@ class Presence:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with the transpose of ``weights``, a matrix with one column per n-gram."""
-        sums = np.add.reduceat(weights.take(self.grams, axis=1), self.offsets[:-1], axis=1)
-        return (sums / self.norms).T
+        blocks = np.array_split(weights, -(-len(weights) // LANGUAGES_PER_PRODUCT))
+        starts = self.offsets[:-1]
+        sums = [np.add.reduceat(block.take(self.grams, axis=1), starts, axis=1) for block in blocks]
+        return (np.vstack(sums) / self.norms).T
 
     def rows(self) -> pa.Array:
         """Each text's n-grams."""
@@ -105,15 +108,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_examples: int = 4096, landmarks: int = 256, ridge: float = 0.05
+    docs: DataFrame,
+    max_examples: int = 4096,
+    landmarks: int = 256,
+    ridge: float = 0.05,
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on at most ``max_examples`` documents.
 
-    The sample is chosen by ``doc_id`` and spread evenly over the languages. Rows without a
-    language or a letter teach nothing; with none left, the model calls every text undetermined.
+    The sample is chosen by ``doc_id`` and spread evenly over the ``max_languages`` commonest
+    languages, which bounds the model however many stray labels there are. Rows without a language
+    or a letter teach nothing; with none left, the model calls every text undetermined.
     """
     labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    sample = bounded_sample(labelled, ["doc_id"], max_examples, balance="lang")
+    sample = bounded_sample(labelled, ["doc_id"], max_examples, "lang", max_languages)
     sample = materialize(sample.where(F.col("text").rlike(LETTER)))
     grams_of = map_texts(lambda texts: Presence(texts).rows(), "text", "array<int>")
     grams = _arrays(sample.orderBy(SAMPLE_ORDER).limit(landmarks).select(grams_of).toArrow()[0])

@@ -63,6 +63,19 @@ def test_sample_is_bounded_and_keeps_rare_languages(spark):
     assert fitted.languages == ("ka", "ru")
 
 
+def test_stray_labels_do_not_grow_the_model(spark):
+    stray = [(1000 + n, prose(n, 20), f"stray-{n}") for n in range(300)]
+    fitted = language.fit_language_model(frame(spark, LABELLED + stray, SCHEMA), max_languages=3)
+    assert fitted.languages == ("br", "ka", "ru")
+
+
+def test_many_languages_are_scored_like_few():
+    presence = language.Presence(pa.array(["kaki mona", "", "wulfberg"]))
+    weights = np.random.default_rng(0).random((19, language.GRAMS))
+    one_by_one = np.hstack([presence.times(row[None]) for row in weights])
+    np.testing.assert_allclose(presence.times(weights), one_by_one)
+
+
 def test_without_examples_everything_is_undetermined(spark):
     nothing = frame(spark, [], SCHEMA)
     fitted = language.fit_language_model(nothing)
