@@ -5,6 +5,8 @@ but the last return rows of ``docs``. Each result is written as Parquet to the s
 folder and read again, so a lost executor never costs more than work of the current stage.
 """
 
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ratecraft.llm.mixing import Mixture, with_topic, word_count
 from ratecraft.llm.quality_rules import keep_by_rules, learn_rules
 from ratecraft.llm.queries import TRAINING_MIX
 from ratecraft.llm.tables import read_table
-from ratecraft.sources.scratch import release
+from ratecraft.sources.scratch import release, short_lived_intermediates
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, and return the stored result of the last."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` table, and return the stored result of the last.
+
+    Once a stage's result is stored, its working tables and the result before it are freed.
+    """
+    docs, lasting_scope = read_table(spark, sf_dir, "documents"), copy_context()
     for _, stage in STAGES:
-        earlier, docs = docs, store(stage(spark, docs, sf_dir))
+        with short_lived_intermediates(spark):
+            earlier, docs = docs, lasting_scope.run(store, stage(spark, docs, sf_dir))
         release(earlier)
     return docs

@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import corpus_pipeline
 from ratecraft.llm.tables import read_table
-from ratecraft.sources.scratch import materialize
+from ratecraft.sources.scratch import materialize, shared_folder
 from tests.llm.corpus import SYLLABLES, prose, with_clashing, write_corpus
 
 
@@ -33,3 +35,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, {}))
     assert result.collect() == [] and "token_ids" in result.columns
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, data_dir):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("*/table-*"))
+
+    before = tables()
+    result = corpus_pipeline.run(spark, data_dir)
+    assert len(tables() - before) == 1
+    assert result.where("round_trip").count() == result.count() > 0
