@@ -68,3 +68,17 @@ def test_nulls_ties_repeats_and_different_numbering(spark):
 
 def test_empty_tables(spark):
     assert formatted(spark, [], []).collect() == []
+
+
+def test_a_mass_of_turns_with_one_number_is_dealt_into_bounded_parts(spark):
+    shared = [(1, (None, 0, 1)[n % 3], "user", f"note {n}.") for n in range(900)] * 2
+    chosen, rejected = ([*shared, (1, 2, "assistant", answer)] for answer in ("yes", "no"))
+    parts = sorted(formatted(spark, chosen, rejected, part_turns=8).collect())
+
+    assert [row.part for row in parts] == list(range(len(parts)))
+    assert max(row.shared_turns for row in parts) <= 32 and all(row.usable for row in parts)
+    prompt = "".join(row.prompt for row in parts)
+    notes = [int(number) for number in re.findall(r"note (\d+)", prompt)]
+    assert sorted(notes) == list(range(900))
+    assert [number % 3 for number in notes] == [0] * 300 + [1] * 300 + [2] * 300
+    assert "".join(row.chosen for row in parts) == "<|im_start|>assistant\nyes<|im_end|>\n"
