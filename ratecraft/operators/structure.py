@@ -24,15 +24,15 @@ PICK_SCHEMA = (
 def dense_core(ratings: DataFrame, min_items: int = 20, min_raters: int = 5) -> DataFrame:
     """The ratings within the largest set of users and items that meet both minimums in the set.
 
-    A repeated pair counts once, but all its rows stay. Users and items that fall short are peeled
-    off until none does, however many passes that takes.
+    A repeated pair counts once, but all its rows stay. A pass peels off the users that fall short,
+    and then the items that do so without them. It is repeated until none does.
     """
     pairs, size = materialize_and_measure(ratings.select(PAIR).distinct(), pairs=F.count("*"))
     hot_keys, earlier_size = HotKeys.find_each(pairs, *([key] for key in PAIR)), None
     while size != earlier_size:
         kept = pairs
         for key, minimum, hot in zip(PAIR, (min_items, min_raters), hot_keys):
-            short = pairs.groupBy(key).count().where(F.col("count") < minimum)
+            short = kept.groupBy(key).count().where(F.col("count") < minimum)
             kept = salted_lookup(kept, short.select(key), key, "left_anti", hot)
         earlier, earlier_size = pairs, size
         pairs, size = materialize_and_measure(kept, pairs=F.count("*"))
@@ -43,33 +43,29 @@ def dense_core(ratings: DataFrame, min_items: int = 20, min_raters: int = 5) ->
 def widest_reach(ratings: DataFrame, catalogue: DataFrame, picks: int = 20) -> DataFrame:
     """Items picked one by one, each time that with the most raters who rated no earlier pick.
 
-    Ties go to the smaller id, and picking ends early if no item adds a user.
+    Ties go to the smaller id, and picking ends early if no item adds a user. The pairs are written
+    once: after a pick, only those of the users it reached are taken off the items' gains.
     """
     candidates = catalogue.select("item_id")
     listed = salted_lookup(ratings.select(PAIR), candidates, "item_id", "left_semi")
-    unreached = materialize(listed.distinct())
-    raters = unreached.groupBy("item_id").agg(F.count("*").alias("raters"))
+    pairs = materialize(listed.distinct())
+    raters = pairs.groupBy("item_id").agg(F.count("*").alias("raters"), F.count("*").alias("gain"))
     items = materialize(raters.join(catalogue.select("item_id", "title"), "item_id"))
-    hot_users = HotKeys.find(unreached, ["user_id"])
-
-    added_users: dict[int, int] = {}
-    while len(added_users) < picks:
-        best = unreached.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").first()
-        if best is None:
-            break
-        added_users[best.item_id] = best["count"]
-        earlier, reached = unreached, unreached.where(F.col("item_id") == best.item_id)
-        unreached = materialize(
-            salted_lookup(earlier, reached.select("user_id"), "user_id", "left_anti", hot_users)
-        )
+    hot_users, item = HotKeys.find(pairs, ["user_id"]), F.col("item_id")
+
+    rows, picked, reach = [], [], 0
+    while len(picked) < picks and (best := items.orderBy(F.desc("gain"), "item_id").first()):
+        picked.append(best.item_id)
+        reach += best.gain
+        rows.append((len(picked), best.item_id, best.title, best.raters, best.gain, reach))
+        reached = pairs.where(item.isin(picked)).groupBy("user_id")
+        newly = reached.agg(F.bool_and(item == best.item_id).alias("newly")).where("newly")
+        theirs = salted_lookup(pairs, newly.select("user_id"), "user_id", "left_semi", hot_users)
+        lowered = items.join(theirs.groupBy("item_id").count(), "item_id", "left")
+        lowered = lowered.withColumn("gain", F.col("gain") - F.zeroifnull("count")).drop("count")
+        earlier, items = items, materialize(lowered.where("gain > 0"))
         release(earlier)
-
-    picked = {x.item_id: x for x in items.where(F.col("item_id").isin(*added_users)).collect()}
-    rows, reach = [], 0
-    for rank, (item_id, added) in enumerate(added_users.items(), start=1):
-        reach += added
-        rows.append((rank, item_id, picked[item_id].title, picked[item_id].raters, added, reach))
-    release(unreached, items)
+    release(pairs, items)
     return ratings.sparkSession.createDataFrame(rows, PICK_SCHEMA)
 
 
