@@ -4,20 +4,27 @@ Documents that agree in all those columns form a *cell*. Iterative proportional
 scales the weights of the cells to one column's targets after another until all hold together. A
 cell's weight is then the chance with which each of its documents is drawn.
 
-All of it is DataFrame operations. The corpus is scanned twice, and raking works on the small table
-of cell totals, so it does not matter how many documents one cell holds.
+All of it is DataFrame operations. The corpus is scanned twice, and raking works on the table of
+cell totals, so it does not matter how many documents one cell holds. Cells that fit one task are
+raked there. With more, the margins are summed in salted parts, so one value may hold most cells.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.llm.frames import WORD, uniform, unused_name
+from ratecraft.llm.frames import WORD, uniform, unused_name, with_group_totals
 from ratecraft.session import shuffle_partitions
-from ratecraft.sources.scratch import materialize_and_measure, release
+from ratecraft.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    release,
+    short_lived_intermediates,
+)
 
 CELLS_PER_TASK = 250_000
 MAX_BROADCAST_CELLS = 250_000
@@ -43,6 +50,8 @@ class Tempered:
 
 
 Target = Tempered | Mapping[str | None, float]
+# Adds a named column to cells: the sum of a value over all cells that agree in the N-th column.
+WithMargin = Callable[[DataFrame, str, Column, int], DataFrame]
 
 
 def with_topic(
@@ -103,16 +112,20 @@ class Mixture:
         )
         state, size = materialize_and_measure(totals, cells=F.count("*"), tokens=F.sum("tokens"))
         tasks = size["cells"] // CELLS_PER_TASK + 1
+        with_margin = _with_local_margin if tasks == 1 else _with_salted_margin
         wanted = budget * (size["tokens"] or 0)
-        cells = _with_goals(state.coalesce(tasks), targets, wanted, max_copies)
+        cells = _with_goals(state.coalesce(tasks), targets, wanted, max_copies, with_margin)
         cells = cells.withColumn("weight", F.lit(float(budget)))
 
         rate = F.least("weight", F.lit(float(max_copies)))
         change = F.try_divide(F.abs(rate - F.col("earlier")), F.greatest(rate, "earlier"))
+        lasting_scope = copy_context()
         for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
-            for _ in range(SWEEPS_PER_JOB):
-                cells = _sweep(cells.withColumn("earlier", rate), len(targets), rate)
-            earlier, (state, moved) = state, materialize_and_measure(cells, most=F.max(change))
+            earlier = state
+            with short_lived_intermediates(docs.sparkSession):
+                for _ in range(SWEEPS_PER_JOB):
+                    cells = _sweep(cells, len(targets), rate, with_margin)
+                state, moved = lasting_scope.run(materialize_and_measure, cells, most=F.max(change))
             release(earlier)
             cells = state.coalesce(tasks)
             if (moved["most"] or 0) <= tolerance:
@@ -149,8 +162,14 @@ def _cell(columns: Sequence[str] | Mapping[str, Target]) -> Column:
     return F.array(*(F.col(name).cast("string") for name in columns))
 
 
-def _margin(number: int) -> Window:
-    return Window.partitionBy(F.col("cell")[number])
+def _with_local_margin(cells: DataFrame, name: str, value: Column, number: int) -> DataFrame:
+    return cells.withColumn(name, F.sum(value).over(Window.partitionBy(F.col("cell")[number])))
+
+
+def _with_salted_margin(cells: DataFrame, name: str, value: Column, number: int) -> DataFrame:
+    # Within an array, a null value joins like any other.
+    keyed = materialize(cells.withColumn("margin", F.slice("cell", number + 1, 1)))
+    return with_group_totals(keyed, "margin", "cell", **{name: (F.sum, value)}).drop("margin")
 
 
 def _target_weight(target: Target, value: Column, supply: Column) -> Column:
@@ -167,13 +186,20 @@ def _target_weight(target: Target, value: Column, supply: Column) -> Column:
 
 
 def _with_goals(
-    cells: DataFrame, targets: Mapping[str, Target], budget: float, max_copies: float
+    cells: DataFrame,
+    targets: Mapping[str, Target],
+    budget: float,
+    max_copies: float,
+    with_margin: WithMargin,
 ) -> DataFrame:
     """Add ``goal_N``: the tokens wanted for the cell's value in the N-th column.
 
     Each column's targets are scaled up until they fill the budget, without those that run out.
     """
-    supplies = [F.sum("tokens").over(_margin(number)) for number in range(len(targets))]
+    supplies = []
+    for number in range(len(targets)):
+        cells = with_margin(cells, f"supply_{number}", F.col("tokens"), number)
+        supplies.append(F.col(f"supply_{number}"))
     demands = {
         f"goal_{number}": _target_weight(target, F.col("cell")[number], supply) / supply
         for number, (target, supply) in enumerate(zip(targets.values(), supplies))
@@ -200,10 +226,12 @@ def _with_goals(
     )
 
 
-def _sweep(cells: DataFrame, columns: int, rate: Column) -> DataFrame:
-    """Scale the weights to the goals of each column in turn."""
+def _sweep(cells: DataFrame, columns: int, rate: Column, with_margin: WithMargin) -> DataFrame:
+    """Note each rate as ``earlier``, and scale the weights to the goals of each column in turn."""
+    cells = cells.withColumn("earlier", rate)
     for number in range(columns):
-        drawn = F.sum(F.col("tokens") * rate).over(_margin(number))
-        factor = F.coalesce(F.try_divide(f"goal_{number}", drawn), F.lit(0.0))
-        cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT)))
+        cells = with_margin(cells, "drawn", F.col("tokens") * rate, number)
+        factor = F.coalesce(F.try_divide(f"goal_{number}", "drawn"), F.lit(0.0))
+        weight = F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT))
+        cells = cells.withColumn("weight", weight).drop("drawn")
     return cells
