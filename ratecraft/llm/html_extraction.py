@@ -5,9 +5,9 @@ sum. Weights come from labelled pages: a word earns the odds that words like it
 tag costs the odds that tags like it lie outside the content. So paragraph tags are nearly free,
 while it takes many words to pay for leaving the article's container.
 
-A token's feature is its kind, its block's name and its *zone*: inside or outside the page's
-``article`` element, or on a page without one. Every labelled page is also counted as if it had
-none, which lets pages that mark their article teach the weights for those that do not.
+A token's feature is its kind and its block's name, and every page is scored with the same weights.
+Markup such as ``article`` supplies labels, and a bounded rebate on the tags between its words. It
+never makes a word earn more or a tag cost more, so a teaser scores no more than its own few words.
 """
 
 from collections import Counter
@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.arrays import map_texts
 from ratecraft.llm.frames import bounded_sample
-from ratecraft.llm.html_tokens import BLOCKS, Page, tokenize
+from ratecraft.llm.html_tokens import BLOCKS, WORD_KINDS, Page, tokenize
 
-Weights = dict[tuple[str, str, str], float]
+Weights = dict[tuple[str, str], float]
 
-WORD_KINDS = ("word", "link")
 # For each kind of token: the chance of being content before any label is seen, and the most
 # that one token can earn or cost.
 KINDS = {
@@ -35,20 +34,21 @@ KINDS = {
     "furniture": (0.3, 5.0),
     "container": (0.05, 25.0),
 }
-ZONE_PRIORS = {"inside": 0.999, "outside": 0.001, "unmarked": None}
+# The most that the tags of one marked span are spared in all: a wrapper each for title and body.
+MARKUP_REBATE = 4 * KINDS["container"][1]
 PRIOR_TOKENS = 20
 LEAST_WEIGHT = 1e-4
-COUNT_SCHEMA = "zone string, kind string, name string, content boolean, tokens bigint"
+COUNT_SCHEMA = "kind string, name string, content boolean, tokens bigint"
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
     """Labelled pages for free: out of ``max_pages`` chosen by ``page_id``, those that mark their
-    article, as ``html`` and the marked ``text``.
+    article, as ``html`` and the marked ``text``. Marking a lesser part of a page makes no label.
     """
 
     def marked_texts(sources: pa.Array) -> pa.Array:
         pages = map(tokenize, sources.to_pylist())
-        return pa.array([page.text(page.article or range(0)) for page in pages], pa.string())
+        return pa.array([page.text(page.article()) for page in pages], pa.string())
 
     sample = bounded_sample(pages.select("page_id", "html"), ["page_id"], max_pages)
     labelled = sample.select("html", map_texts(marked_texts, "html", "string").alias("text"))
@@ -63,7 +63,7 @@ def learn_weights(labelled: DataFrame) -> Weights:
     pages = labelled.select(F.make_valid_utf8("html"), F.make_valid_utf8("text")).dropna()
     features = pages.mapInArrow(_count_tokens, COUNT_SCHEMA)
     counts = Counter()
-    for *feature, tokens in features.groupBy("content", "zone", "kind", "name").sum().collect():
+    for *feature, tokens in features.groupBy("content", "kind", "name").sum().collect():
         counts[tuple(feature)] += tokens
         counts[tuple(feature[:-1])] += tokens
 
@@ -71,16 +71,15 @@ def learn_weights(labelled: DataFrame) -> Weights:
         content, other = counts[(True, *feature)], counts[(False, *feature)]
         return (content + PRIOR_TOKENS * prior) / (content + other + PRIOR_TOKENS)
 
-    def weight(zone: str, kind: str, name: str) -> float:
+    def weight(kind: str, name: str) -> float:
         prior, most = KINDS[kind]
-        of_kind = chance(ZONE_PRIORS[zone] or prior, zone, kind)
+        of_kind = chance(prior, kind)
         # Sites differ in which blocks hold their text, so a block's name decides only half.
-        content = (of_kind + chance(of_kind, zone, kind, name)) / 2
+        content = (of_kind + chance(of_kind, kind, name)) / 2
         sign = 1 if kind in WORD_KINDS else -1
         return sign * min(max((content / (1 - content)) ** sign, LEAST_WEIGHT), most)
 
-    features = ((z, kind, name) for z in ZONE_PRIORS for kind in KINDS for name in (*BLOCKS, ""))
-    return {feature: weight(*feature) for feature in features}
+    return {(kind, name): weight(kind, name) for kind in KINDS for name in (*BLOCKS, "")}
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -99,10 +98,12 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 def main_text(source: str, weights: Weights) -> str:
     """The blocks of one page that its best region touches."""
     page = tokenize(source)
-    scores = (
-        weights[zone, kind, name] * count
-        for zone, (kind, name, count, _) in zip(_zones(page), page.tokens)
-    )
+    scores = [weights[kind, name] * count for kind, name, count, _ in page.tokens]
+    for span in page.marked:
+        tags = [place for place in span if scores[place] < 0]
+        cost = -sum(scores[place] for place in tags)
+        for place in tags:
+            scores[place] *= max(1 - MARKUP_REBATE / cost, 0)
     return page.text(best_region(scores))
 
 
@@ -118,12 +119,6 @@ def best_region(scores: Iterable[float]) -> range:
     return best
 
 
-def _zones(page: Page) -> list[str]:
-    if page.article is None:
-        return ["unmarked"] * len(page.tokens)
-    return ["inside" if place in page.article else "outside" for place in range(len(page.tokens))]
-
-
 def _labelled_region(page: Page, text: str) -> range:
     """The run of tokens that agrees best with the lines of a known main text."""
     lines = set(text.split("\n"))
@@ -138,9 +133,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for source, text in (row for batch in batches for row in zip(*batch.columns)):
         page = tokenize(source.as_py())
         content = _labelled_region(page, text.as_py())
-        for place, (zone, (kind, name, count, _)) in enumerate(zip(_zones(page), page.tokens)):
-            for seen_as in {zone, "unmarked"}:
-                counts[seen_as, kind, name, place in content] += count
+        for place, (kind, name, count, _) in enumerate(page.tokens):
+            counts[kind, name, place in content] += count
     if counts:
         columns = [*map(list, zip(*counts)), list(counts.values())]
-        yield pa.record_batch(columns, ["zone", "kind", "name", "content", "tokens"])
+        yield pa.record_batch(columns, ["kind", "name", "content", "tokens"])

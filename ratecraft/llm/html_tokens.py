@@ -1,8 +1,8 @@
 """A web page as a sequence of tags and words, each with the feature that decides its weight.
 
-Scripts, styles and comments leave no token. *Furniture*, an element whose name or attributes say
-that it is a menu, advert or the like, leaves one tag and no words. The time is linear in the page,
-however broken or deeply nested its markup is.
+Scripts, styles, metadata and comments leave no token. *Furniture*, an element whose name or
+attributes say that it is a menu, advert or the like, leaves one tag and no words. The time is
+linear in the page, however broken or deeply nested its markup is.
 """
 
 import html
@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -24,7 +25,8 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # HTML elements by their part in a page's layout.
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+METADATA = frozenset("base head link meta".split())
+VOID = frozenset("area br col embed hr img input source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 BLOCKS = HEADINGS | LISTS | frozenset(
@@ -43,7 +45,7 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role that mark furniture, a header, or the article's own parts.
+# Words in a class, id or role that mark furniture, a header, the article's own parts or a teaser.
 FURNITURE_WORDS = frozenset(
     "ad ads banner byline complementary consent contentinfo copyright dialog disclaimer foot gdpr "
     "login masthead menu modal nav navbar navigation notice pager pagination popup promo related "
@@ -56,7 +58,9 @@ FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|news
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*+")
 HEADER_WORDS = frozenset(["head", "header"])
 ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
+TEASER_WORDS = frozenset(["card", "excerpt", "preview", "teaser"])
 MENU_LINKS = 3
+WORD_KINDS = ("word", "link")
 
 
 @dataclass(slots=True, eq=False)
@@ -68,9 +72,12 @@ class Element:
     furniture: bool = False
     suspect: bool = False
     landmark: int = 0
+    hints: frozenset[str] = frozenset()
     end: int = 0
     words: int = 0
     links: int = 0
+    text_blocks: int = 0
+    has_text: bool = False
     has_prose: bool = False
     has_blocks: bool = False
     has_title: bool = False
@@ -94,13 +101,20 @@ class Element:
 class Page:
     """Tokens of ``(kind, block name, count, block number)``, and the text of the numbered blocks.
 
-    A run of words is one token with their count. ``article`` spans the tokens of the largest
-    ``article`` or else ``main`` element, if the page has one.
+    A run of words is one token with their count. ``marked`` has the spans, from first word to last
+    and without overlaps, of the elements that say they hold an article.
     """
 
     tokens: list[tuple[str, str, int, int]] = field(default_factory=list)
     blocks: defaultdict[int, list[str]] = field(default_factory=partial(defaultdict, list))
-    article: range | None = None
+    marked: list[range] = field(default_factory=list)
+
+    def article(self) -> range:
+        """The marked span with more than half of the page's words; empty if there is none."""
+        words = [count if kind in WORD_KINDS else 0 for kind, _, count, _ in self.tokens]
+        half = sum(words) / 2
+        spans = (span for span in self.marked if sum(words[span.start : span.stop]) > half)
+        return next(spans, range(0))
 
     def block_text(self, number: int) -> str:
         """A block with references decoded and white space reduced to single spaces."""
@@ -114,37 +128,93 @@ class Page:
         return "\n".join(filter(None, map(self.block_text, numbers)))
 
 
+@dataclass(slots=True)
+class _Mark:
+    """An element that says it holds an article: all its tokens, and the span of its words."""
+
+    element: Element
+    tokens: range
+    words: range
+
+
 def tokenize(source: str) -> Page:
     """The tokens of a page."""
     tree, page = _Tree(source), Page()
-    tokens, runs, word_totals, entered = page.tokens, [], [0], {}
-    place, block, best = 0, 0, (False, 0, 0)
+    tokens, runs, entered, marks = page.tokens, [], {}, []
+    wrappers = _paragraph_wrappers(tree)
+    place, block, wrapper_end = 0, 0, -1
     while place < len(tree.events):
         event = tree.events[place]
         if isinstance(event, Element):
             kind = event.kind(tree.root.words)
+            if event in wrappers:
+                wrapper_end = event.end
+            if place <= wrapper_end and (kind, event.name) == ("container", "div"):
+                kind = "leaf"
             block += event.name in BLOCKS
             tokens.append((kind, event.name if event.name in BLOCKS else "", 1, block))
             if kind == "furniture":
                 place = event.end
             elif event.landmark and place < event.end:
-                entered[event] = len(runs)
+                entered[event] = len(runs), len(tokens) - 1
             elif event in entered:
-                words = word_totals[-1] - word_totals[entered[event]]
-                if (words > 0, event.landmark, words) > best:
-                    best = words > 0, event.landmark, words
-                    page.article = range(runs[entered[event]], runs[-1] + 1) if words else range(0)
+                first_run, start = entered[event]
+                if first_run < len(runs):
+                    span = range(runs[first_run], runs[-1] + 1)
+                    marks.append(_Mark(event, range(start, len(tokens)), span))
         else:
             kind, name, words, text = event
             page.blocks[block].append(text)
             if words:
                 runs.append(len(tokens))
-                word_totals.append(word_totals[-1] + words)
                 tokens.append((kind, name, words, block))
         place += 1
+    page.marked = _join_parts(_innermost(marks), page)
     return page
 
 
+def _paragraph_wrappers(tree: "_Tree") -> set[Element]:
+    """Like ``div`` elements in a row, each around one block of text: paragraphs, not containers."""
+    tags = (
+        (place == event.end, event)
+        for place, event in enumerate(tree.events)
+        if isinstance(event, Element) and event.kind(tree.root.words) == "container"
+    )
+    wrappers = set()
+    for (one_ends, one), (other_ends, other) in pairwise(tags):
+        alike = one.name == other.name == "div" and one.hints == other.hints
+        if one_ends and not other_ends and alike and one.text_blocks == other.text_blocks == 1:
+            wrappers.update((one, other))
+    return wrappers
+
+
+def _innermost(marks: list[_Mark]) -> list[_Mark]:
+    """Of nested marks, given as they end, keep the innermost ``article`` or else ``main``."""
+    kept, last_start = [], {}
+    for mark in marks:
+        rank, start = mark.element.landmark, mark.tokens.start
+        if not any(other >= rank and inner > start for other, inner in last_start.items()):
+            while kept and kept[-1].tokens.start > start:
+                kept.pop()
+            kept.append(mark)
+            last_start[rank] = start
+    return kept
+
+
+def _join_parts(marks: list[_Mark], page: Page) -> list[range]:
+    """The marks' spans. Like elements that no word or container separates are parts of one story,
+    unless they name themselves as teasers.
+    """
+    spans = [mark.words for mark in marks[:1]]
+    for last, mark in pairwise(marks):
+        one, other = last.element, mark.element
+        alike = (one.name, one.hints) == (other.name, other.hints) and not one.hints & TEASER_WORDS
+        between = {kind for kind, *_ in page.tokens[last.tokens.stop : mark.tokens.start]}
+        continues = alike and between.isdisjoint(("container", *WORD_KINDS))
+        spans.append(range(spans.pop().start, mark.words.stop) if continues else mark.words)
+    return spans
+
+
 def _hints(name: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words by which an element names itself. A heading's id only repeats its text."""
     keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
@@ -180,10 +250,13 @@ class _Tree:
         name = parent.block.name
         linked = self._open["a"] and name not in HEADINGS
         parent.words += words
+        parent.block.has_text |= words > 0
         parent.has_prose |= not linked and any(map(str.isalnum, text))
         self.events.append(("link" if linked else "word", name, words, text))
 
     def _start(self, name: str, attributes: str) -> None:
+        if name in METADATA:
+            return
         element = Element(name, links=int(name == "a"), has_title=name in ("h1", "main"))
         if name in VOID or (attributes.endswith("/") and name != "a"):
             element.end = len(self.events)
@@ -212,6 +285,7 @@ class _Tree:
             # In program listings, classes such as "comment" only choose colours.
             if not self._open["pre"] and not self._open["code"]:
                 hints = _hints(name, values)
+        element.hints = hints
         named = hints & FURNITURE_WORDS or any(map(FURNITURE_STEM.search, hints))
         element.suspect = name == "form" or bool(named)
         if name == "header" or (hints & HEADER_WORDS and name not in HEADINGS):
@@ -237,5 +311,7 @@ class _Tree:
             parent = self._stack[-1]
             parent.words += element.words
             parent.links += element.links
+            element.text_blocks += element.has_text
+            parent.text_blocks += element.text_blocks
             parent.has_prose |= element.has_prose
             parent.has_title |= element.has_title

@@ -35,6 +35,11 @@ LAYOUTS = {
     "run together": f"<article><div id=cookiebar>{prose(8, 20)}</div>{BODY}"
     f"<ol class=commentlist><li>{REPLY}</ol></article>",
 }
+TEASERS = {
+    "plain": f"<article><p>{prose(9, 5)}</p></article>",
+    "card": f"<article class=card><p>{prose(9, 5)}</p></article>",
+    "cards": f"<article class=card><h2>Read on</h2><p>{prose(9, 25)}</p></article>" * 3,
+}
 
 
 @pytest.fixture(scope="module", params=["learned", "priors"])
@@ -53,7 +58,7 @@ def test_scan_finds_the_best_run():
 
 
 def test_words_earn_and_tags_cost(weights):
-    assert all((value > 0) == (kind in ("word", "link")) for (_, kind, _), value in weights.items())
+    assert all((value > 0) == (kind in ("word", "link")) for (kind, _), value in weights.items())
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -62,6 +67,47 @@ def test_article_is_found_in_unseen_layouts(weights, layout):
     assert main_text(page, weights).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("holder", ["div", "main"])
+@pytest.mark.parametrize("teaser", TEASERS)
+def test_story_outscores_a_teaser(weights, holder, teaser):
+    story, teaser = f"<{holder}>{BODY}</{holder}>", TEASERS[teaser]
+    for page in (story + teaser, teaser + story, f"<div role=main>{story}{teaser}</div>"):
+        assert main_text(page, weights).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("between", ["", "<hr><div class=ad>Buy</div>"])
+@pytest.mark.parametrize("lengths", [(60, 30, 10), (70,) * 9])
+def test_story_split_over_articles_is_whole(weights, between, lengths):
+    lines = [prose(seed, words) for seed, words in enumerate(lengths)]
+    page = between.join(f"<article class=part><p>{line}</p></article>" for line in lines)
+    assert main_text(page + TEASERS["plain"], weights).split("\n") == lines
+
+
+def test_scan_may_end_within_an_article(weights):
+    page = f"<article><div>{BODY}</div><div>{REPLY * 20}</div></article>"
+    assert main_text(page, weights).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("holder, depth", [("article", 1), ("div", 2)])
+def test_paragraphs_in_wrappers_of_their_own_stay_together(weights, holder, depth):
+    lines = [prose(seed, 20) for seed in range(12)]
+    story = "".join(f"{'<div>' * depth}<p>{line}</p>{'</div>' * depth}" for line in lines)
+    page = f"<{holder}>{story}</{holder}><div><p>All rights reserved</p></div>"
+    assert main_text(page, weights).split("\n") == lines
+
+
+def test_many_inline_tags_do_not_cut_an_article(weights):
+    words = prose(10, 400).split()
+    page = f"<article>{BODY}<pre>{' '.join(f'<i>{word}</i>' for word in words)}</pre></article>"
+    assert main_text(page, weights).split("\n") == [*BLOCKS, " ".join(words)]
+
+
+def test_teasers_are_not_taken_as_labels(spark):
+    pages = [f"<{holder}>{BODY}</{holder}>{TEASERS['plain']}" for holder in ("div", "main")]
+    table = frame(spark, enumerate(pages), "page_id long, html string")
+    assert html_extraction.label_by_markup(table).collect() == [(pages[1], "\n".join(BLOCKS))]
+
+
 def test_references_white_space_and_inline_tags(weights):
     page = "<ARTICLE><p> <a href=x>A</a>\n&amp;&#x42;  <i>un</i>broken <!--x--> 1 < 2<br>&lt;p&gt;"
     assert main_text(page, weights) == "A &B unbroken 1 < 2\n<p>"
