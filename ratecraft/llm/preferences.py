@@ -2,7 +2,8 @@
 
 The turns with which a chosen and a rejected conversation both begin are rendered once, as the
 prompt. What follows on each side is a completion, with a mask that says which characters count
-toward the loss. It is all Spark expressions, and the texts are shuffled once.
+toward the loss. It is all Spark expressions. The texts are shuffled once, except that those of a
+conversation too long for one part are first sorted and counted in slices.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.joins import lookup, stack
+from ratecraft.operators.ordering import preceding_totals
 from ratecraft.sources.scratch import materialize
 
 SIDES = ("chosen", "rejected")
@@ -70,14 +72,13 @@ def format_preferences(
     ``chosen`` and ``rejected``, and ``chosen_mask`` and ``rejected_mask``. A pair is ``usable`` if
     both completions have a trained turn; identical or one-sided pairs are returned, but are not.
 
-    Turn numbers below ``part_turns`` make part 0, so a conversation is normally one row. A longer
-    one goes on in parts 1, 2 and so on, which are never brought into one task; each text is then
-    the concatenation of its parts, and the shared turns must be numbered alike on both sides.
+    Each side's first ``part_turns`` turns make part 0, so a conversation is normally one row. A
+    longer one goes on in parts 1, 2 and so on, which are never brought into one task; each text is
+    then the concatenation of its parts.
 
-    Turns are ordered by number, null first, then by role and text. Where so many share their
-    numbers that they overfill a part, a hash of role and text goes before those two and deals them
-    into further parts. Repeated rows count once. A null role is ``unknown`` and a null text is
-    empty. Rows without an id and other columns are ignored.
+    Turns are ordered by number, null first, then by role and text. The sides are compared by
+    position in that order, so they need not be numbered alike. Repeated rows count once. A null
+    role is ``unknown`` and a null text is empty. Rows without an id and other columns are ignored.
     """
     columns = ["conv_id", "turn", "role", "text"]
     rows = stack("side", {"chosen": chosen.select(columns), "rejected": rejected.select(columns)})
@@ -88,11 +89,11 @@ def format_preferences(
         numbered = F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))
         return F.transform(numbered, lambda turn: turn.dropFields("turn")).alias(side)
 
-    parts = _with_place(rows, part_turns).groupBy("conv_id", "place").agg(*map(turns_of, SIDES))
+    parts = _with_part(rows, part_turns).groupBy("conv_id", "part").agg(*map(turns_of, SIDES))
 
     shared = F.col("shared_turns")
     completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
-    return parts.join(_branch_points(parts, template), ["conv_id", "place"]).select(
+    return parts.join(_branch_points(parts, template), ["conv_id", "part"]).select(
         "conv_id",
         "part",
         shared,
@@ -103,23 +104,23 @@ def format_preferences(
     )
 
 
-def _with_place(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``place``, which orders a pair's parts and which a bounded number of its turns share."""
-    stretch = ["stretch", "conv_id"]
-    rows = rows.withColumn("stretch", F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)))
-    turns = F.count_distinct(F.xxhash64("turn", "role", "text"))
-    pieces = F.ceil(turns / (len(SIDES) * part_turns)).alias("pieces")
-    overfull = materialize(rows.groupBy(stretch).agg(pieces).where("pieces > 1"))
-    place = F.struct(
-        "stretch",
-        F.when(F.col("pieces").isNotNull(), F.col("turn")).alias("turn"),
-        F.pmod(F.xxhash64("role", "text"), "pieces").alias("piece"),
-    )
-    return lookup(rows, overfull, stretch, "left").withColumn("place", place)
+def _with_part(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``part``: a turn's position among its side's distinct turns, over ``part_turns``."""
+    # A side that fits one part needs no positions. A clash of hashes only has it counted anyway.
+    keyed = rows.withColumn("key", F.xxhash64("conv_id", "side"))
+    overfull = materialize(keyed.groupBy("key").count().where(F.col("count") > part_turns))
+    sized = lookup(keyed, overfull, "key", "left")
+    short = sized.where(F.col("count").isNull()).select(rows.columns)
+    long = sized.where(F.col("count").isNotNull()).select(rows.columns).distinct()
+
+    long = long.withColumn("conversation", F.struct("conv_id", "side"))
+    placed = preceding_totals(long, "conversation", ["turn", "role", "text"], position=F.lit(1))
+    parted = placed.select(*rows.columns, F.floor(F.col("position") / part_turns).alias("part"))
+    return parted.unionByName(short.withColumn("part", F.lit(0)))
 
 
 def _branch_points(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each part's number, ``shared_turns`` and ``usable``, from a few numbers per part."""
+    """Each part's ``shared_turns`` and ``usable``, from a few numbers per part."""
 
     def last_trained(side: str) -> Column:
         places = F.transform(side, lambda turn, place: F.when(template.is_trained(turn), place))
@@ -128,17 +129,15 @@ def _branch_points(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     agree = F.zip_with(*SIDES, lambda left, right: left.eqNullSafe(right))
     summaries = parts.select(
         "conv_id",
-        "place",
+        "part",
         (F.array_position(F.array_append(agree, False), False) - 1).cast("int").alias("common"),
         F.greatest(*map(F.size, SIDES)).alias("turns"),
         *map(last_trained, SIDES),
     )
     pair = Window.partitionBy("conv_id")
-    number = F.row_number().over(pair.orderBy("place")).cast("long")
-    summaries = summaries.withColumn("part", number - 1)
     first_branch = F.min(F.when(F.col("common") < F.col("turns"), F.col("part"))).over(pair)
     shared = F.when(F.col("part") > first_branch, 0).otherwise(F.col("common"))
     trains = [F.bool_or(F.col(side) >= F.col("shared_turns")).over(pair) for side in SIDES]
     return summaries.withColumn("shared_turns", shared).select(
-        "conv_id", "place", "part", "shared_turns", (trains[0] & trains[1]).alias("usable")
+        "conv_id", "part", "shared_turns", (trains[0] & trains[1]).alias("usable")
     )

@@ -8,7 +8,7 @@ import pytest
 
 from ratecraft.llm.preferences import format_preferences
 from tests.llm.corpus import prose, with_clashing
-from tests.support import NO_BROADCAST, frame, plan_of
+from tests.support import NO_BROADCAST, NO_COALESCING, frame, plan_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -82,3 +82,28 @@ def test_a_mass_of_turns_with_one_number_is_dealt_into_bounded_parts(spark):
     assert sorted(notes) == list(range(900))
     assert [number % 3 for number in notes] == [0] * 300 + [1] * 300 + [2] * 300
     assert "".join(row.chosen for row in parts) == "<|im_start|>assistant\nyes<|im_end|>\n"
+
+
+@pytest.mark.parametrize("first, step, length", [(1, 1, 600), (0, 10, 60), (-700, 10, 600)])
+def test_prompt_is_whole_however_the_sides_are_numbered(spark, first, step, length):
+    opening = [(("user", "assistant")[n % 2], f"note {n}") for n in range(length)]
+    good, bad = ("assistant", "good"), ("assistant", "bad")
+    chosen = [(1, n, *turn) for n, turn in enumerate([*opening, good])]
+    rejected = [(1, first + step * n, *turn) for n, turn in enumerate([*opening, bad])]
+    parts = sorted(formatted(spark, chosen, rejected * 10).collect())
+
+    assert "".join(row.prompt for row in parts) == render(opening)
+    assert [row.part for row in parts] == list(range(length // 512 + 1))
+    for side, answer in (("chosen", good), ("rejected", bad)):
+        assert "".join(row[side] for row in parts) == render([answer])
+        trained = [row[side][a:b] for row in parts for a, b in row[f"{side}_mask"]]
+        assert trained == [f"{answer[1]}<|im_end|>\n"]
+
+
+def test_a_mass_of_tied_turns_is_ordered_by_role_and_text(spark, configure):
+    configure({**NO_BROADCAST, **NO_COALESCING})
+    turns = [(("user", "assistant")[n % 2], f"note {n}") for n in range(1100)]
+    rows = [(1, 7, *turn) for turn in turns]
+    parts = sorted(formatted(spark, rows, rows).collect())
+    assert "".join(row.prompt for row in parts) == render(sorted(turns))
+    assert [row.shared_turns for row in parts] == [512, 512, 76]
