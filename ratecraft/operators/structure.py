@@ -99,7 +99,7 @@ class TasteGroups:
         measures = {"sizes": F.array(*map(F.zeroifnull, totals)), "inside": F.sum("inside_pairs")}
 
         def regroup(key: str, others: DataFrame, sizes: list[int]) -> tuple[DataFrame, dict]:
-            edges = graph.send(others.drop("pairs", "inside_pairs"), width=3)
+            edges = graph.send(others.drop("pairs", "inside_pairs"))
             tallies = edges.groupBy(key).agg(F.count("*").alias("pairs"), counts.alias("counts"))
             shares = F.lit([size / max(sum(sizes), 1) for size in sizes])
             excess = F.zip_with("counts", shares, lambda n, share: n - F.col("pairs") * share)
