@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.operators import best_products, graph
+from ratecraft.operators.neighbors import NeighborModel
 from ratecraft.operators.tastes import TasteModel
-from tests.support import NO_BROADCAST, assert_same_rows, frame, random_ratings
+from tests.support import NO_BROADCAST, assert_same_rows, frame, random_ratings, rows_of
 from tests.traffic import traffic
 
 
@@ -58,3 +59,9 @@ def test_tastes_are_the_same_from_tiles_as_from_broadcasts(spark, request, monke
     monkeypatch.setattr(graph, "SHARD_EDGES", 80)
     large = TasteModel.fit(ratings, rank=2, passes=1)
     assert_same_rows(*(m.items.select("item_id", F.posexplode("vector")) for m in (small, large)))
+
+
+def test_the_neighbor_model_shuffles_fewer_rows_than_there_are_item_pairs(spark):
+    with traffic(spark) as shuffled:
+        assert rows_of(NeighborModel.fit(even_ratings(spark, 60, 3000, 150)).neighbors)
+    assert shuffled.rows < 60 * (150 * 149 // 2) / 3
