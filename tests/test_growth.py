@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.operators import best_products, graph
+from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
 from ratecraft.operators.tastes import TasteModel
+from ratecraft.streaming.learning import FactorStream
 from tests.support import NO_BROADCAST, assert_same_rows, frame, random_ratings, rows_of
 from tests.traffic import traffic
 
@@ -65,3 +67,12 @@ def test_the_neighbor_model_shuffles_fewer_rows_than_there_are_item_pairs(spark)
     with traffic(spark) as shuffled:
         assert rows_of(NeighborModel.fit(even_ratings(spark, 60, 3000, 150)).neighbors)
     assert shuffled.rows < 60 * (150 * 149 // 2) / 3
+
+
+def test_a_factor_update_does_not_shuffle_the_stored_vectors(spark, tmp_path):
+    model = FactorModel.fit(even_ratings(spark, 20_000, 50, 1), passes=1)
+    stream = FactorStream(spark, str(tmp_path), model)
+    with traffic(spark) as shuffled:
+        stream.apply(0, even_ratings(spark, 300, 50, 1))
+    assert shuffled.rows < 10_000
+    assert rows_of(stream.model().users.groupBy("ratings").count()) == [(1, 19_700), (2, 300)]
