@@ -76,3 +76,10 @@ def test_a_factor_update_does_not_shuffle_the_stored_vectors(spark, tmp_path):
         stream.apply(0, even_ratings(spark, 300, 50, 1))
     assert shuffled.rows < 10_000
     assert rows_of(stream.model().users.groupBy("ratings").count()) == [(1, 19_700), (2, 300)]
+
+
+def test_fitting_factors_shuffles_the_ratings_only_to_lay_them_out(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "6"})
+    with traffic(spark) as shuffled:
+        FactorModel.fit(even_ratings(spark, 400, 400, 25), passes=2)
+    assert shuffled.rows < 2.5 * 10_000
