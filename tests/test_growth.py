@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators import best_products, graph
+from ratecraft.operators import best_products, graph, similarity
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
 from ratecraft.operators.tastes import TasteModel
@@ -83,3 +83,20 @@ def test_fitting_factors_shuffles_the_ratings_only_to_lay_them_out(spark, config
     with traffic(spark) as shuffled:
         FactorModel.fit(even_ratings(spark, 400, 400, 25), passes=2)
     assert shuffled.rows < 2.5 * 10_000
+
+
+def test_similar_items_sums_pairs_in_bounded_tasks_without_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PRODUCTS_PER_TASK", 80_000, raising=False)
+    with traffic(spark) as shuffled:
+        assert rows_of(similarity.similar_items(even_ratings(spark, 60, 3000, 150)))
+    assert shuffled.rows < 60 * (150 * 149 // 2) / 3
+    assert shuffled.most < 80_000
+
+
+def test_similar_items_are_the_same_when_an_item_is_hot(spark, request):
+    ratings = frame(spark, random_ratings(6, 900, 90, 25))
+    expected = rows_of(similarity.similar_items(ratings))
+    request.getfixturevalue("as_if_large")
+    request.getfixturevalue("configure")({"spark.sql.shuffle.partitions": "8"})
+    assert expected
+    assert_same_rows(similarity.similar_items(ratings), expected)
