@@ -95,20 +95,20 @@ class TasteGroups:
         """
         group = F.col("group_id")
         counts = F.array(*(F.count_if(group == number) for number in range(groups)))
+        inside = F.get("counts", group.cast("int")).alias("inside_pairs")
         totals = (F.sum(F.when(group == number, F.col("pairs"))) for number in range(groups))
         measures = {"sizes": F.array(*map(F.zeroifnull, totals)), "inside": F.sum("inside_pairs")}
 
         def regroup(key: str, others: DataFrame, sizes: list[int]) -> tuple[DataFrame, dict]:
-            edges = graph.send(others.drop("pairs", "inside_pairs"))
-            tallies = edges.groupBy(key).agg(F.count("*").alias("pairs"), counts.alias("counts"))
+            labels = others.drop("pairs", "inside_pairs")
+            tallies = graph.gather(labels, F.count("*").alias("pairs"), counts.alias("counts"))
             shares = F.lit([size / max(sum(sizes), 1) for size in sizes])
             excess = F.zip_with("counts", shares, lambda n, share: n - F.col("pairs") * share)
             best = F.array_position(excess, F.array_max(excess)) - 1
             moved = tallies.withColumn("group_id", best)
-            inside = F.get("counts", group.cast("int")).alias("inside_pairs")
             return materialize_and_measure(moved.select(key, group, "pairs", inside), **measures)
 
-        with RatingGraph(ratings) as graph:
+        with RatingGraph(ratings, sums=groups + 1) as graph:
             start = F.pmod(F.xxhash64("item_id", F.lit(seed)), F.lit(groups))
             items = graph.edges_by("item_id").groupBy("item_id").agg(F.count("*").alias("pairs"))
             items = items.withColumns({"group_id": start, "inside_pairs": F.lit(0)})
@@ -125,9 +125,9 @@ class TasteGroups:
                 if quality - earlier < min_gain:
                     break
             # The items have moved since the users' pairs were counted.
-            met = graph.send(items.select("item_id", group)).groupBy("user_id", group).count()
-            users = users.drop("inside_pairs").join(met, ["user_id", "group_id"], "left")
-            users = materialize(users.fillna(0, "count"))
+            met = graph.gather(items.select("item_id", group), counts.alias("counts"))
+            recounted = users.drop("inside_pairs").hint("shuffle_hash").join(met, "user_id")
+            users = materialize(recounted.select("user_id", group, "pairs", inside))
         columns = ["id", "group_id", "pairs", "inside_pairs"]
         sides = {"user": users.toDF(*columns), "item": items.toDF(*columns)}
         return cls(stack("entity", sides), quality)

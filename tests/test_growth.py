@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import best_products, graph, similarity
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
+from ratecraft.operators.structure import TasteGroups
 from ratecraft.operators.tastes import TasteModel
 from ratecraft.streaming.learning import FactorStream
 from tests.support import NO_BROADCAST, assert_same_rows, frame, random_ratings, rows_of
@@ -100,3 +101,10 @@ def test_similar_items_are_the_same_when_an_item_is_hot(spark, request):
     request.getfixturevalue("configure")({"spark.sql.shuffle.partitions": "8"})
     assert expected
     assert_same_rows(similarity.similar_items(ratings), expected)
+
+
+def test_regrouping_shuffles_labels_rather_than_ratings(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    with traffic(spark) as shuffled:
+        TasteGroups.find(even_ratings(spark, 500, 500, 20), min_gain=-1.0, max_passes=2)
+    assert shuffled.rows < 3 * 10_000
