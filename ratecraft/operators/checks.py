@@ -9,6 +9,7 @@ from ratecraft.functions.methods import prediction
 from ratecraft.functions.scale import MAX_RATING, MIN_RATING
 from ratecraft.functions.validity import has_ids, is_finite, on_scale
 from ratecraft.operators.baseline import BaselineModel, normalized_ratings
+from ratecraft.operators.grouping import per_key
 from ratecraft.operators.joins import salted_lookup, stack
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS, usable
 
@@ -69,17 +70,19 @@ def train_test_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
     """The pairs in both sets, and whether the two sets agree on a rating for them."""
     sets = {"train": train.select(RATING_COLUMNS), "test": test.select(RATING_COLUMNS)}
     in_both = (F.col("train_rows") > 0) & (F.col("test_rows") > 0)
-    return (
-        stack("dataset", sets)
-        .groupBy(RATING_COLUMNS)
-        .agg(*(F.count_if(F.col("dataset") == name).alias(f"{name}_rows") for name in sets))
-        .groupBy(PAIR)
-        .agg(
-            *(F.sum(f"{name}_rows").alias(f"{name}_rows") for name in sets),
-            F.bool_or(in_both).alias("same_rating"),
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(RATING_COLUMNS)
+            .agg(*(F.count_if(F.col("dataset") == name).alias(f"{name}_rows") for name in sets))
+            .groupBy(PAIR)
+            .agg(
+                *(F.sum(f"{name}_rows").alias(f"{name}_rows") for name in sets),
+                F.bool_or(in_both).alias("same_rating"),
+            )
         )
-        .where(in_both)
-    )
+
+    return per_key(stack("dataset", sets), PAIR, tally).where(in_both)
 
 
 def screenings(raw_ratings: DataFrame) -> dict[str, DataFrame]:

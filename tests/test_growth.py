@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft import session
 from ratecraft.operators import best_products, graph, similarity
+from ratecraft.operators.checks import train_test_overlap
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
 from ratecraft.operators.structure import TasteGroups
@@ -108,3 +110,12 @@ def test_regrouping_shuffles_labels_rather_than_ratings(spark, configure):
     with traffic(spark) as shuffled:
         TasteGroups.find(even_ratings(spark, 500, 500, 20), min_gain=-1.0, max_passes=2)
     assert shuffled.rows < 3 * 10_000
+
+
+def test_overlap_is_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000, raising=False)
+    train, test = (even_ratings(spark, users, 2**40, 10) for users in (900, 100))
+    with traffic(spark) as shuffled:
+        found = rows_of(train_test_overlap(train, test))
+    assert found == [(user, item, 1, 1, True) for user, item, _ in rows_of(test)]
+    assert shuffled.most < 1500
