@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ratecraft import session
 from ratecraft.operators import best_products, graph, similarity
+from ratecraft.operators.biases import weighted_item_means
 from ratecraft.operators.checks import train_test_overlap
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
@@ -119,3 +120,11 @@ def test_overlap_is_found_in_tasks_of_bounded_size(spark, monkeypatch):
         found = rows_of(train_test_overlap(train, test))
     assert found == [(user, item, 1, 1, True) for user, item, _ in rows_of(test)]
     assert shuffled.most < 1500
+
+
+def test_raters_are_weighed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SHARD_EDGES", 1250, raising=False)
+    with traffic(spark) as shuffled:
+        means = rows_of(weighted_item_means(even_ratings(spark, 500, 200, 20), passes=2))
+    assert sum(row[1] for row in means) == 10_000
+    assert shuffled.most < 2500
