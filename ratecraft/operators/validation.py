@@ -9,6 +9,7 @@ from ratecraft.functions.buckets import PAIR_HASH_VALUES, pair_hash, utc_period
 from ratecraft.functions.methods import ALL_METHODS, PLAIN_METHODS, abs_error, row_per_method
 from ratecraft.functions.scale import DEFAULT_SMOOTHING, normalize, smoothed_deviation
 from ratecraft.operators.baseline import BaselineModel, normalized_ratings
+from ratecraft.operators.grouping import per_key
 from ratecraft.operators.joins import salted_lookup
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS
 from ratecraft.sources.scratch import materialize, materialize_and_measure
@@ -84,9 +85,9 @@ def _errors_by_part(
 ) -> DataFrame:
     """Hold out each part in turn, where ``trains(part, held_out)`` says which parts train.
 
-    All fits share one plan. A rating is shuffled once, and fans out to its fits only in the
-    join with the user means, right before it is aggregated. Parts are folds or calendar
-    periods, so their number does not grow with the data.
+    All fits share one plan. A rating fans out to its fits only in the join with the user means,
+    and users and items are summed in tasks of bounded size. Parts are folds or calendar periods,
+    so their number does not grow with the data.
     """
     rows, found = materialize_and_measure(
         ratings.select(*RATING_COLUMNS, part.alias("part")), parts=F.collect_set("part")
@@ -95,28 +96,30 @@ def _errors_by_part(
     in_training = trains(F.col("part"), F.col("held_out"))
     mean = F.sum("rating_sum") / F.sum("ratings")
 
-    users = materialize(
-        rows.groupBy("user_id", "part")
-        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"))
-        .withColumn("held_out", F.explode(parts))
-        .where(in_training)
-        .groupBy("user_id", "held_out")
-        .agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
-    )
-    totals = users.groupBy("held_out").agg(mean.alias("global_mean"), F.count("*").alias("users"))
-    user_means = users.select(
-        "user_id", "held_out", (F.col("rating_sum") / F.col("ratings")).alias("user_mean")
-    )
-    items = (
-        salted_lookup(rows, user_means, "user_id")
-        .where(in_training)
-        .groupBy("item_id", "held_out")
-        .agg(
+    def fit_users(rated: DataFrame) -> DataFrame:
+        return (
+            rated.groupBy("user_id", "part")
+            .agg(F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"))
+            .withColumn("held_out", F.explode(parts))
+            .where(in_training)
+            .groupBy("user_id", "held_out")
+            .agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
+        )
+
+    def fit_items(rated: DataFrame) -> DataFrame:
+        return rated.groupBy("item_id", "held_out").agg(
             F.count("*").alias("item_ratings"),
             F.avg("rating").alias("item_mean"),
             F.sum(normalize(F.col("rating"), F.col("user_mean"))).alias("deviation_sum"),
         )
+
+    users = materialize(per_key(rows, ["user_id"], fit_users))
+    totals = users.groupBy("held_out").agg(mean.alias("global_mean"), F.count("*").alias("users"))
+    user_means = users.select(
+        "user_id", "held_out", (F.col("rating_sum") / F.col("ratings")).alias("user_mean")
     )
+    training = salted_lookup(rows, user_means, "user_id").where(in_training)
+    items = per_key(training, ["item_id"], fit_items, source=rows)
 
     test = rows.withColumnRenamed("part", "held_out")
     of_trained_users = salted_lookup(test, user_means, ["user_id", "held_out"])

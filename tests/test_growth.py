@@ -12,6 +12,7 @@ from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
 from ratecraft.operators.structure import TasteGroups
 from ratecraft.operators.tastes import TasteModel
+from ratecraft.operators.validation import cross_validate
 from ratecraft.streaming.learning import FactorStream
 from tests.support import NO_BROADCAST, assert_same_rows, frame, random_ratings, rows_of
 from tests.traffic import traffic
@@ -128,3 +129,11 @@ def test_raters_are_weighed_in_tasks_of_bounded_size(spark, monkeypatch):
         means = rows_of(weighted_item_means(even_ratings(spark, 500, 200, 20), passes=2))
     assert sum(row[1] for row in means) == 10_000
     assert shuffled.most < 2500
+
+
+def test_folds_are_fitted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000, raising=False)
+    with traffic(spark) as shuffled:
+        errors = cross_validate(even_ratings(spark, 1000, 2000, 10))
+    assert shuffled.most < 1500
+    assert sum(row[2] for row in rows_of(errors)) == 5 * 10_000
