@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ratecraft import session
 from ratecraft.operators import best_products, graph, similarity
-from ratecraft.operators.biases import weighted_item_means
+from ratecraft.operators.biases import fit_biases, weighted_item_means
 from ratecraft.operators.checks import train_test_overlap
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
@@ -137,3 +137,11 @@ def test_folds_are_fitted_in_tasks_of_bounded_size(spark, monkeypatch):
         errors = cross_validate(even_ratings(spark, 1000, 2000, 10))
     assert shuffled.most < 1500
     assert sum(row[2] for row in rows_of(errors)) == 5 * 10_000
+
+
+def test_biases_are_fitted_in_tasks_that_read_a_bounded_share(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SHARD_EDGES", 1250, raising=False)
+    with traffic(spark) as shuffled:
+        levels = rows_of(fit_biases(even_ratings(spark, 500, 200, 20), tolerance=0.1))
+    assert len(levels) == 700
+    assert shuffled.most < 2500
