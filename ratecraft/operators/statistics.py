@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.buckets import support_band, utc_period
 from ratecraft.functions.comparison import TIE_DECIMALS, is_close
+from ratecraft.operators.grouping import per_key
 
 ENTITIES = ("user", "item")
 DEFAULT_THRESHOLD = 0.5
@@ -37,17 +38,23 @@ def mean_ratings(ratings: DataFrame, key: str) -> DataFrame:
 
 def matrix_summary(ratings: DataFrame) -> DataFrame:
     """One row with the size, fill and value range of the user-by-item matrix."""
-    pairs = ratings.groupBy("user_id", "item_id").agg(
-        F.count("*").alias("ratings"),
-        F.sum("rating").alias("rating_sum"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-    )
-    return pairs.agg(
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(
+            F.count("*").alias("ratings"),
+            F.count_distinct(F.struct("item_id")).alias("pairs"),
+            F.sum("rating").alias("rating_sum"),
+            F.min("rating").alias("min_rating"),
+            F.max("rating").alias("max_rating"),
+        )
+
+    users = per_key(ratings, ["user_id"], by_user)
+    items = per_key(ratings.select("item_id"), ["item_id"], lambda rows: rows.distinct())
+    return users.unionByName(items, allowMissingColumns=True).agg(
         F.coalesce(F.sum("ratings"), F.lit(0)).alias("ratings"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("item_id").alias("items"),
-        F.count("*").alias("pairs"),
+        F.count("user_id").alias("users"),
+        F.count("item_id").alias("items"),
+        F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"),
         (F.sum("rating_sum") / F.sum("ratings")).alias("global_mean"),
         F.min("min_rating").alias("min_rating"),
         F.max("max_rating").alias("max_rating"),

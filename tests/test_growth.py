@@ -10,6 +10,7 @@ from ratecraft.operators.biases import fit_biases, weighted_item_means
 from ratecraft.operators.checks import train_test_overlap
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
+from ratecraft.operators.statistics import matrix_summary
 from ratecraft.operators.structure import TasteGroups
 from ratecraft.operators.tastes import TasteModel
 from ratecraft.operators.validation import cross_validate
@@ -145,3 +146,13 @@ def test_biases_are_fitted_in_tasks_that_read_a_bounded_share(spark, monkeypatch
         levels = rows_of(fit_biases(even_ratings(spark, 500, 200, 20), tolerance=0.1))
     assert len(levels) == 700
     assert shuffled.most < 2500
+
+
+def test_the_matrix_is_summarized_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000, raising=False)
+    copies = spark.range(5000).select(F.lit(-1), F.lit(-1), F.lit(3.0))
+    ratings = even_ratings(spark, 1000, 2**40, 10).union(copies)
+    with traffic(spark) as shuffled:
+        (summary,) = rows_of(matrix_summary(ratings))
+    assert summary[:4] == (15_000, 1001, 10_001, 10_001)
+    assert shuffled.most < 1500
