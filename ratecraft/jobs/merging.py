@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.operators.grouping import per_key
 from ratecraft.operators.history import VERSION_SCHEMA, latest_changes, superseding
 from ratecraft.operators.screening import PAIR, rating_changes
 from ratecraft.sources.stores import KeyedTable
@@ -33,7 +34,7 @@ class CurrentRatings:
         return current.select(*PAIR, "rating", "rated_at", origin.alias("origin"))
 
     def _merge(self, versions: DataFrame) -> None:
-        changes = latest_changes(versions)
+        changes = per_key(versions, PAIR, latest_changes)
         batch = self._table.next_batch()
         if batch > 0:
             changes = superseding(changes, self._table.read(matching=versions.select(PAIR)))

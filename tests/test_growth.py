@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft import session
+from ratecraft.jobs.merging import CurrentRatings
 from ratecraft.operators import best_products, graph, similarity
 from ratecraft.operators.biases import fit_biases, weighted_item_means
 from ratecraft.operators.checks import train_test_overlap
@@ -156,3 +157,17 @@ def test_the_matrix_is_summarized_in_tasks_of_bounded_size(spark, monkeypatch):
         (summary,) = rows_of(matrix_summary(ratings))
     assert summary[:4] == (15_000, 1001, 10_001, 10_001)
     assert shuffled.most < 1500
+
+
+def test_a_merge_shuffles_its_own_pairs_rather_than_the_table(spark, tmp_path):
+    def dated(users, second):
+        ratings = even_ratings(spark, users, 2**40, 10)
+        return ratings.withColumn("rated_at", F.timestamp_seconds(F.lit(second)))
+
+    current = CurrentRatings(spark, str(tmp_path))
+    current.merge_history(dated(2000, 0))
+    with traffic(spark) as shuffled:
+        current.merge_history(dated(30, 1))
+    assert shuffled.rows < 5000
+    times = current.read().groupBy(F.unix_seconds("rated_at")).count()
+    assert rows_of(times) == [(0, 19_700), (1, 300)]
