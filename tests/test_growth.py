@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from ratecraft import session
 from ratecraft.jobs.merging import CurrentRatings
-from ratecraft.operators import best_products, graph, similarity
+from ratecraft.operators import best_products, graph, shelves, similarity
 from ratecraft.operators.biases import fit_biases, weighted_item_means
 from ratecraft.operators.checks import train_test_overlap
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
+from ratecraft.operators.recommend import recommend_for_all
 from ratecraft.operators.statistics import matrix_summary
 from ratecraft.operators.structure import TasteGroups
 from ratecraft.operators.tastes import TasteModel
@@ -171,3 +172,10 @@ def test_a_merge_shuffles_its_own_pairs_rather_than_the_table(spark, tmp_path):
     assert shuffled.rows < 5000
     times = current.read().groupBy(F.unix_seconds("rated_at")).count()
     assert rows_of(times) == [(0, 19_700), (1, 300)]
+
+
+def test_users_are_served_in_as_many_tasks_as_their_candidates_need(spark, monkeypatch):
+    monkeypatch.setattr(shelves, "OFFERS_PER_TASK", 1500, raising=False)
+    best = recommend_for_all(even_ratings(spark, 1000, 50, 10), spark.range(50).toDF("item_id"))
+    tasks = np.bincount(best.select(F.spark_partition_id()).toArrow()[0])
+    assert tasks.sum() == 5000 and tasks.max() < 750
