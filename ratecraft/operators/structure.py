@@ -4,15 +4,19 @@ Each job repeats a few joins over the distinct user-item pairs. Every pass is wr
 folder and frees the one before, so neither lineage nor scratch space grows with the passes.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.graph import RatingGraph
+from ratecraft.operators.graph import OPPOSITE, RatingGraph
+from ratecraft.operators.grouping import per_key
 from ratecraft.operators.hot_keys import HotKeys
 from ratecraft.operators.joins import salted_lookup, stack
 from ratecraft.operators.screening import PAIR, RATING_COLUMNS
+from ratecraft.session import partitions_for
 from ratecraft.sources.scratch import materialize, materialize_and_measure, release
 
 PICK_SCHEMA = (
@@ -43,32 +47,59 @@ def dense_core(ratings: DataFrame, min_items: int = 20, min_raters: int = 5) ->
 def widest_reach(ratings: DataFrame, catalogue: DataFrame, picks: int = 20) -> DataFrame:
     """Items picked one by one, each time that with the most raters who rated no earlier pick.
 
-    Ties go to the smaller id, and picking ends early if no item adds a user. The pairs are written
-    once: after a pick, only those of the users it reached are taken off the items' gains.
+    Ties go to the smaller id, and picking ends early if no item adds a user. The pairs are laid
+    out once: after a pick, only those of the users it reached are taken off the items' gains.
     """
-    candidates = catalogue.select("item_id")
+    candidates, item = catalogue.select("item_id"), F.col("item_id")
     listed = salted_lookup(ratings.select(PAIR), candidates, "item_id", "left_semi")
-    pairs = materialize(listed.distinct())
+    pairs = materialize(per_key(listed, PAIR, lambda rows: rows.distinct(), source=ratings))
     raters = pairs.groupBy("item_id").agg(F.count("*").alias("raters"), F.count("*").alias("gain"))
-    items = materialize(raters.join(catalogue.select("item_id", "title"), "item_id"))
-    hot_users, item = HotKeys.find(pairs, ["user_id"]), F.col("item_id")
-
-    rows, picked, reach = [], [], 0
-    while len(picked) < picks and (best := items.orderBy(F.desc("gain"), "item_id").first()):
-        picked.append(best.item_id)
-        reach += best.gain
-        rows.append((len(picked), best.item_id, best.title, best.raters, best.gain, reach))
-        reached = pairs.where(item.isin(picked)).groupBy("user_id")
-        newly = reached.agg(F.bool_and(item == best.item_id).alias("newly")).where("newly")
-        theirs = salted_lookup(pairs, newly.select("user_id"), "user_id", "left_semi", hot_users)
-        lowered = items.join(theirs.groupBy("item_id").count(), "item_id", "left")
-        lowered = lowered.withColumn("gain", F.col("gain") - F.zeroifnull("count")).drop("count")
-        earlier, items = items, materialize(lowered.where("gain > 0"))
-        release(earlier)
+    items = materialize(raters)
+
+    picked, reach = {}, 0
+    with _pair_counter(pairs, "user_id") as count_pairs_of:
+        while len(picked) < picks and (best := items.orderBy(F.desc("gain"), "item_id").first()):
+            reach += best.gain
+            picked[best.item_id] = best.raters, best.gain, reach
+            reached = pairs.where(item.isin(*picked)).groupBy("user_id")
+            newly = reached.agg(F.bool_and(item == best.item_id).alias("newly")).where("newly")
+            lowered = _lowered(items, "gain", count_pairs_of(newly))
+            earlier, items = items, materialize(lowered.where("gain > 0"))
+            release(earlier)
     release(pairs, items)
+    titled = catalogue.where(item.isin(list(picked))).groupBy(item).agg(F.min("title"))
+    titles = dict(titled.collect())
+    rows = [(rank, pick, titles[pick], *picked[pick]) for rank, pick in enumerate(picked, 1)]
     return ratings.sparkSession.createDataFrame(rows, PICK_SCHEMA)
 
 
+@contextmanager
+def _pair_counter(pairs: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function from some values of ``key`` to the ``count`` of their pairs by other end.
+
+    The stored pairs are cached by ``key``, so a call shuffles only the values and the counts.
+    """
+    other, partitions = OPPOSITE[key], partitions_for(pairs.sparkSession, pairs.count())
+    (hot,) = HotKeys.find_each(pairs, [key], partitions=partitions)
+    cached = hot.scatter(pairs, F.hash(other)).repartition(partitions, *hot.salted_keys).persist()
+
+    def count_pairs_of(values: DataFrame) -> DataFrame:
+        wanted = hot.replicate(values.select(key)).repartition(partitions, *hot.salted_keys)
+        theirs = cached.join(wanted.hint("shuffle_hash"), hot.salted_keys, "left_semi")
+        return theirs.groupBy(other).count()
+
+    try:
+        yield count_pairs_of
+    finally:
+        cached.unpersist()
+
+
+def _lowered(rows: DataFrame, column: str, counts: DataFrame) -> DataFrame:
+    """Take each key's ``count``, if it has one, off a column of its row."""
+    both = rows.join(counts, counts.columns[0], "left")
+    return both.withColumn(column, F.col(column) - F.zeroifnull("count")).drop("count")
+
+
 @dataclass(frozen=True)
 class TasteGroups:
     """``members`` as ``entity, id, group_id, pairs, inside_pairs``, and their ``quality``.

@@ -13,7 +13,7 @@ from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
 from ratecraft.operators.recommend import recommend_for_all
 from ratecraft.operators.statistics import matrix_summary
-from ratecraft.operators.structure import TasteGroups
+from ratecraft.operators.structure import TasteGroups, widest_reach
 from ratecraft.operators.tastes import TasteModel
 from ratecraft.operators.validation import cross_validate
 from ratecraft.streaming.learning import FactorStream
@@ -179,3 +179,10 @@ def test_users_are_served_in_as_many_tasks_as_their_candidates_need(spark, monke
     best = recommend_for_all(even_ratings(spark, 1000, 50, 10), spark.range(50).toDF("item_id"))
     tasks = np.bincount(best.select(F.spark_partition_id()).toArrow()[0])
     assert tasks.sum() == 5000 and tasks.max() < 750
+
+
+def test_a_pick_does_not_shuffle_the_pairs_again(spark):
+    movies = spark.range(100).select(F.col("id").alias("item_id"), F.lit("A title").alias("title"))
+    with traffic(spark) as shuffled:
+        assert len(rows_of(widest_reach(even_ratings(spark, 1000, 100, 10), movies, picks=4))) == 4
+    assert shuffled.rows < 4 * 10_000
