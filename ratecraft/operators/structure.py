@@ -29,19 +29,32 @@ def dense_core(ratings: DataFrame, min_items: int = 20, min_raters: int = 5) ->
     """The ratings within the largest set of users and items that meet both minimums in the set.
 
     A repeated pair counts once, but all its rows stay. A pass peels off the users that fall short,
-    and then the items that do so without them. It is repeated until none does.
+    and then the items that do so without them. It is repeated until none does. The pairs are laid
+    out once, and a pass only lowers the number of ``partners`` of those who lost some.
     """
-    pairs, size = materialize_and_measure(ratings.select(PAIR).distinct(), pairs=F.count("*"))
-    hot_keys, earlier_size = HotKeys.find_each(pairs, *([key] for key in PAIR)), None
-    while size != earlier_size:
-        kept = pairs
-        for key, minimum, hot in zip(PAIR, (min_items, min_raters), hot_keys):
-            short = kept.groupBy(key).count().where(F.col("count") < minimum)
-            kept = salted_lookup(kept, short.select(key), key, "left_anti", hot)
-        earlier, earlier_size = pairs, size
-        pairs, size = materialize_and_measure(kept, pairs=F.count("*"))
-        release(earlier)
-    return salted_lookup(ratings.select(RATING_COLUMNS), pairs, PAIR, "left_semi")
+    pairs = materialize(per_key(ratings.select(PAIR), PAIR, lambda rows: rows.distinct()))
+    short = {key: F.col("partners") < least for key, least in zip(PAIR, (min_items, min_raters))}
+    stored, members, leaving = {}, {}, {}
+
+    def store(key: str, rows: DataFrame) -> None:
+        members[key], found = materialize_and_measure(rows, leaving=F.count_if(short[key]))
+        release(stored.get(key, rows))
+        stored[key], leaving[key] = members[key], found["leaving"]
+
+    for key in PAIR:
+        store(key, pairs.groupBy(key).agg(F.count("*").alias("partners")))
+    with _pair_counter(pairs, "user_id") as of_users, _pair_counter(pairs, "item_id") as of_items:
+        while any(leaving.values()):
+            for (key, other), count_pairs_of in zip(OPPOSITE.items(), (of_users, of_items)):
+                if leaving[key]:
+                    lost = count_pairs_of(members[key].where(short[key]))
+                    store(other, _lowered(members[other], "partners", lost))
+                    members[key], leaving[key] = members[key].where(~short[key]), 0
+    release(pairs)
+    kept = ratings.select(RATING_COLUMNS)
+    for key, hot in zip(PAIR, HotKeys.find_each(kept, *([key] for key in PAIR))):
+        kept = salted_lookup(kept, members[key].select(key), key, "left_semi", hot)
+    return kept
 
 
 def widest_reach(ratings: DataFrame, catalogue: DataFrame, picks: int = 20) -> DataFrame:

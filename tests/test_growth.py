@@ -13,7 +13,7 @@ from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
 from ratecraft.operators.recommend import recommend_for_all
 from ratecraft.operators.statistics import matrix_summary
-from ratecraft.operators.structure import TasteGroups, widest_reach
+from ratecraft.operators.structure import TasteGroups, dense_core, widest_reach
 from ratecraft.operators.tastes import TasteModel
 from ratecraft.operators.validation import cross_validate
 from ratecraft.streaming.learning import FactorStream
@@ -186,3 +186,11 @@ def test_a_pick_does_not_shuffle_the_pairs_again(spark):
     with traffic(spark) as shuffled:
         assert len(rows_of(widest_reach(even_ratings(spark, 1000, 100, 10), movies, picks=4))) == 4
     assert shuffled.rows < 4 * 10_000
+
+
+def test_peeling_does_not_shuffle_the_pairs_again(spark):
+    core = even_ratings(spark, 100, 200, 100)
+    chain = [(-step, -step + offset, 3.0) for step in range(1, 4) for offset in (0, 1)]
+    with traffic(spark) as shuffled:
+        assert_same_rows(dense_core(core.union(frame(spark, chain)), 2, 2), core)
+    assert shuffled.rows < 6 * 10_000
