@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from ratecraft import session
 from ratecraft.jobs.merging import CurrentRatings
 from ratecraft.operators import best_products, graph, shelves, similarity
+from ratecraft.operators.baseline import BaselineModel
 from ratecraft.operators.biases import fit_biases, weighted_item_means
 from ratecraft.operators.checks import train_test_overlap
 from ratecraft.operators.factors import FactorModel
 from ratecraft.operators.neighbors import NeighborModel
-from ratecraft.operators.recommend import recommend_for_all
+from ratecraft.operators.recommend import BaselineRecommender, recommend_for_all
 from ratecraft.operators.statistics import matrix_summary
 from ratecraft.operators.structure import TasteGroups, dense_core, widest_reach
 from ratecraft.operators.tastes import TasteModel
@@ -194,3 +195,13 @@ def test_peeling_does_not_shuffle_the_pairs_again(spark):
     with traffic(spark) as shuffled:
         assert_same_rows(dense_core(core.union(frame(spark, chain)), 2, 2), core)
     assert shuffled.rows < 6 * 10_000
+
+
+def test_serving_a_few_users_does_not_shuffle_the_shelves(spark):
+    ratings = even_ratings(spark, 2000, 5000, 10)
+    model = BaselineModel.fit(ratings)
+    recommender = BaselineRecommender(model, spark.range(5000).toDF("item_id"))
+    with traffic(spark) as shuffled:
+        best = recommender.recommend(model.users.where("user_id < 3"), ratings.where("user_id < 3"))
+        assert len(rows_of(best)) == 15
+    assert shuffled.rows < 2500
