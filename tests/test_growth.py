@@ -205,3 +205,18 @@ def test_serving_a_few_users_does_not_shuffle_the_shelves(spark):
         best = recommender.recommend(model.users.where("user_id < 3"), ratings.where("user_id < 3"))
         assert len(rows_of(best)) == 15
     assert shuffled.rows < 2500
+
+
+def test_users_who_share_only_their_rarest_items_are_not_compared_in_full(spark, monkeypatch):
+    compared, tiled_join = {}, similarity.tiled_join
+
+    def counting(left, right, key):
+        compared[key] = left.count()
+        return tiled_join(left, right, key)
+
+    monkeypatch.setattr(similarity, "tiled_join", counting)
+    # Each couple shares two rare items, and its partners belong to different camps.
+    item = "if(id % 12 < 2, 100 + id div 24 * 2 + id % 12, id % 24) item_id"
+    ratings = spark.range(2400).selectExpr("id div 12 user_id", item)
+    assert similarity.similar_users(ratings, threshold=0.9).isEmpty()
+    assert compared["user_id_a"] == 0
