@@ -12,10 +12,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The ``rows`` shuffled in all, and the ``most`` of them that one task read."""
+    """The ``rows`` shuffled in all, and the ``most`` of them that one task read.
+
+    ``moved`` counts the bytes shuffled, spilled and written.
+    """
 
     rows: int = 0
     most: int = 0
+    moved: int = 0
 
 
 @contextmanager
@@ -41,3 +45,5 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
             for task in filter(None, (json.loads(event).get("Task Metrics") for event in events)):
                 found.rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 found.most = max(found.most, task["Shuffle Read Metrics"]["Total Records Read"])
+                found.moved += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                found.moved += task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
